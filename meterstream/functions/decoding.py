@@ -169,3 +169,17 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     the shuffle.
     """
     return messages.distinct()
+
+
+def message_voltage(value: Column) -> Column:
+    """The voltage of a message value if it is a finite number, else null.
+
+    Accepts a bare JSON number or a decimal text; an absent, empty or
+    non-numeric voltage gives null. Used to read back published messages
+    whatever the rest of the message holds.
+    """
+    text = value.cast("string")
+    number = F.from_json(text, T.StructType([T.StructField("voltage", T.DoubleType())]))["voltage"]
+    written = F.from_json(text, _TEXT_MAP)["voltage"]
+    v = F.coalesce(number, parse_decimal(written))
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)

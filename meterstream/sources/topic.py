@@ -12,12 +12,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterstream.schemas import READING_TOPIC, TOPIC_SCHEMA
 
 TOPIC_COLUMNS = tuple(TOPIC_SCHEMA.fieldNames())
 
+# Offline topics written by ``publish`` also keep Kafka's message headers.
+HEADER_TYPE = T.ArrayType(
+    T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
+)
+TOPIC_SCHEMA_WITH_HEADERS = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("headers", HEADER_TYPE)])
+
+
+def headers(columns: tuple[str, ...]) -> F.Column:
+    """Kafka message headers carrying the given columns as UTF-8 text."""
+    return F.array(
+        *[F.struct(F.lit(c).alias("key"), F.encode(F.col(c).cast("string"), "UTF-8").alias("value")) for c in columns]
+    )
+
+
+def header(name: str) -> F.Column:
+    """The text of one message header, or null."""
+    found = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
+    return F.get(found, 0)["value"].cast("string")
+
 
 def read_messages(
     spark: SparkSession,
@@ -25,21 +45,27 @@ def read_messages(
     streaming: bool = False,
     format: str = "parquet",
     options: dict[str, str] | None = None,
+    with_headers: bool = False,
 ) -> DataFrame:
     """Read a topic from its earliest offset, as a table or a stream.
 
     ``source`` is the topic name for Kafka (give ``kafka.bootstrap.servers``
     in ``options``) or the folder of an offline topic. A stream's checkpoint
     records the consumed offsets (Kafka) or files (folder), so a restarted
-    stream continues where it stopped.
+    stream continues where it stopped. ``with_headers`` adds the message
+    headers as ``headers``.
     """
     opts = dict(options or {})
+    columns = [*TOPIC_COLUMNS, *(["headers"] if with_headers else [])]
     reader = spark.readStream if streaming else spark.read
     if format == "kafka":
         opts.setdefault("subscribe", source)
         opts.setdefault("startingOffsets", "earliest")
-        return reader.format("kafka").options(**opts).load().select(*TOPIC_COLUMNS)
-    return reader.format(format).schema(TOPIC_SCHEMA).options(**opts).load(source)
+        if with_headers:
+            opts.setdefault("includeHeaders", "true")
+        return reader.format("kafka").options(**opts).load().select(*columns)
+    schema = TOPIC_SCHEMA_WITH_HEADERS if with_headers else TOPIC_SCHEMA
+    return reader.format(format).schema(schema).options(**opts).load(source).select(*columns)
 
 
 def topic_partition(key_col: str, partitions: int) -> F.Column:
@@ -55,6 +81,7 @@ def publish(
     topic: str = READING_TOPIC,
     partitions: int = 12,
     options: dict[str, str] | None = None,
+    header_columns: tuple[str, ...] = (),
 ) -> None:
     """Append keyed messages (``key, value``) to a topic.
 
@@ -63,15 +90,19 @@ def publish(
     For Kafka the connector assigns offsets. For a folder, each message gets
     the next offset of its partition after those already in the folder; the
     write is one Spark job whose files appear together when it commits, so a
-    failed publish leaves nothing behind.
+    failed publish leaves nothing behind. ``header_columns`` travel with each
+    message as headers (for example the file and line a reading came from).
     """
     opts = dict(options or {})
+    if header_columns:
+        messages = messages.withColumn("headers", headers(header_columns))
     if format == "kafka":
         opts.setdefault("topic", topic)
         ordered = messages.repartition(partitions, "key")
         if order:
             ordered = ordered.sortWithinPartitions(*order)
-        ordered.select("key", "value").write.format("kafka").options(**opts).save()
+        sent = ["key", "value", *(["headers"] if header_columns else [])]
+        ordered.select(*sent).write.format("kafka").options(**opts).save()
         return
     spark = messages.sparkSession
     start = _next_offsets(spark, destination)
@@ -92,6 +123,7 @@ def publish(
         offset.cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        (F.col("headers") if header_columns else F.lit(None).cast(HEADER_TYPE)).alias("headers"),
     )
     out.write.mode("append").format(format).options(**opts).save(destination)
 
@@ -99,7 +131,7 @@ def publish(
 def _next_offsets(spark: SparkSession, destination: str) -> DataFrame | None:
     """``partition, _next``: the first free offset of each partition, or None if empty."""
     try:
-        existing = spark.read.schema(TOPIC_SCHEMA).parquet(destination)
+        existing = spark.read.schema(TOPIC_SCHEMA_WITH_HEADERS).parquet(destination)
         existing.limit(1).collect()
     except Exception:
         return None
