@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterstream.functions.columns import evaluate_once
 from meterstream.schemas import (
     BAD_NUMBER,
     BAD_TIMESTAMP,
@@ -30,13 +31,11 @@ from meterstream.schemas import (
     UNKNOWN_FIELD,
 )
 
-# Field name -> text of its value (numbers rendered as text); null when the
-# value is not a JSON object.
+# Field name -> text of its value; null when the value is not a JSON object.
+# A bare JSON number comes back as the shortest text of its double, so it
+# parses back to exactly the same double; a quoted number keeps its text.
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 
-# Bare JSON numbers, parsed straight to doubles so that no digit is lost.
-_NUMBER_STRUCT = T.StructType([T.StructField(m, T.DoubleType()) for m in MEASURES])
-
 
 def parse_decimal(text: Column) -> Column:
     """The double written by a decimal text, or null when it is not one."""
@@ -53,13 +52,11 @@ def parse_date_time(date: Column, time: Column) -> Column:
     return F.when(text.rlike(DATE_TIME_SHAPE), F.try_to_timestamp(text, F.lit(DATE_TIME_PATTERN)))
 
 
-def _measure(fields: Column, numbers: Column, name: str) -> tuple[Column, Column]:
+def _measure(fields: Column, name: str) -> tuple[Column, Column]:
     """(value, is_bad) for one measure of a parsed message."""
-    number = numbers[name]
     text = fields[name]
     blank = text.isNull() | (text == "")
-    from_text = parse_decimal(text)
-    value = F.when(number.isNotNull(), number).when(blank, F.lit(0.0)).otherwise(from_text)
+    value = F.when(blank, F.lit(0.0)).otherwise(parse_decimal(text))
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     is_bad = value.isNull() | ~finite
     return value, F.coalesce(is_bad, F.lit(True))
@@ -85,16 +82,12 @@ def decode_readings(messages: DataFrame, on_error: str = "fail") -> DataFrame:
     if on_error not in ("fail", "flag", "drop"):
         raise ValueError(f"on_error must be 'fail', 'flag' or 'drop', not {on_error!r}")
     text = F.col("value").cast("string")
-    # Each JSON text is parsed twice per message, once into field texts and
-    # once into bare numbers, in a projection of its own.
-    parsed = messages.withColumns(
-        {"_fields": F.from_json(text, _TEXT_MAP), "_numbers": F.from_json(text, _NUMBER_STRUCT)}
-    )
+    # Each JSON text is parsed once, in a projection of its own.
+    parsed = messages.withColumn("_fields", F.from_json(text, _TEXT_MAP))
     f = F.col("_fields")
-    n = F.col("_numbers")
 
     allowed = F.array(*[F.lit(x) for x in MESSAGE_FIELDS])
-    measures = {m: _measure(f, n, m) for m in MEASURES}
+    measures = {m: _measure(f, m) for m in MEASURES}
     date, time = f["date"], f["time"]
     undated = date.isNull() | time.isNull()
     checked = parsed.select(
@@ -123,20 +116,19 @@ def decode_readings(messages: DataFrame, on_error: str = "fail") -> DataFrame:
     def ok(c: Column) -> Column:
         return F.when(error.isNull(), c)
 
-    reading = F.struct(
-        error.alias("error"),
-        F.col("_household").alias("household"),
-        ok(F.col("_date")).alias("date"),
-        ok(F.col("_time")).alias("time"),
-        *[ok(F.col(f"_v_{m}")).alias(m) for m in MEASURES],
-        ok(F.col("_event_time")).alias("event_time"),
-        ok(F.col("offset")).alias("seq"),
-    )
-    # The reading is produced by a generator: filters on its columns stop
-    # there instead of being pushed down into (and re-evaluating) the parse.
     kept = [c for c in messages.columns if c not in READING_COLUMNS]
-    decoded = checked.select(
-        "partition", "offset", *kept, F.inline(F.array(reading))
+    decoded = evaluate_once(
+        checked,
+        ["partition", "offset", *kept],
+        {
+            "error": error,
+            "household": F.col("_household"),
+            "date": ok(F.col("_date")),
+            "time": ok(F.col("_time")),
+            **{m: ok(F.col(f"_v_{m}")) for m in MEASURES},
+            "event_time": ok(F.col("_event_time")),
+            "seq": ok(F.col("offset")),
+        },
     )
 
     passthrough = kept
@@ -171,15 +163,12 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def message_voltage(value: Column) -> Column:
-    """The voltage of a message value if it is a finite number, else null.
-
-    Accepts a bare JSON number or a decimal text; an absent, empty or
-    non-numeric voltage gives null. Used to read back published messages
-    whatever the rest of the message holds.
-    """
-    text = value.cast("string")
-    number = F.from_json(text, T.StructType([T.StructField("voltage", T.DoubleType())]))["voltage"]
-    written = F.from_json(text, _TEXT_MAP)["voltage"]
-    v = F.coalesce(number, parse_decimal(written))
+def finite_decimal(text: Column) -> Column:
+    """The number written by a decimal text if it is finite, else null."""
+    v = parse_decimal(text)
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+
+
+def voltage_text(value: Column) -> Column:
+    """The voltage field of a message value as text (a bare number as its shortest text)."""
+    return F.from_json(value.cast("string"), _TEXT_MAP)["voltage"]

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterstream.functions.decoding import message_voltage, parse_date_time, parse_decimal
+from meterstream.functions.columns import evaluate_once
+from meterstream.functions.decoding import finite_decimal, parse_date_time, parse_decimal, voltage_text
 from meterstream.operators import households
 from meterstream.operators.households import FANNED_COLUMNS, encode_fanned, encode_readings
 from meterstream.operators.statistics import household_stats, running_stats
@@ -29,7 +30,7 @@ from meterstream.schemas import (
 )
 from meterstream.session import fresh_dir
 from meterstream.sources.meter_files import scan, scan_meter_lines
-from meterstream.sources.topic import header, publish, read_messages
+from meterstream.sources.topic import header, header_map, publish, read_messages
 
 # Order in which the loader publishes a household's readings.
 PUBLISH_ORDER = ("modified_at", "file_path", "line_no")
@@ -95,7 +96,7 @@ def reject_reason() -> F.Column:
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = _tagged(spark, data_dir, keep=("household", "modified_at"))
-    return tagged.withColumn("reason", reject_reason())
+    return evaluate_once(tagged, tagged.columns, {"reason": reject_reason()})
 
 
 def meter_file_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +143,13 @@ def meter_file_load_job(spark: SparkSession, data_dir: str, destination: str | N
 
 def read_back_loaded(spark: SparkSession, destination: str) -> DataFrame:
     """Decode what the loader published: household, source line, copy flag, voltage."""
-    written = read_messages(spark, destination, with_headers=True)
+    written = read_messages(spark, destination, with_headers=True).withColumns(
+        {"_h": header_map(), "_voltage": voltage_text(F.col("value"))}
+    )
     return written.select(
         F.col("key").cast("string").alias("household"),
-        header("file_path").alias("file_path"),
-        header("line_no").cast("long").alias("line_no"),
-        (header("copy") == F.lit("true")).alias("copy"),
-        message_voltage(F.col("value")).alias("voltage"),
+        header("file_path", F.col("_h")).alias("file_path"),
+        header("line_no", F.col("_h")).cast("long").alias("line_no"),
+        (header("copy", F.col("_h")) == F.lit("true")).alias("copy"),
+        finite_decimal(F.col("_voltage")).alias("voltage"),
     )

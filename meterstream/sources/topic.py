@@ -33,10 +33,14 @@ def headers(columns: tuple[str, ...]) -> F.Column:
     )
 
 
-def header(name: str) -> F.Column:
+def header_map(headers_col: str = "headers") -> F.Column:
+    """Message headers as a map from header name to its (last) value."""
+    return F.map_from_entries(F.col(headers_col))
+
+
+def header(name: str, headers_map: F.Column) -> F.Column:
     """The text of one message header, or null."""
-    found = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
-    return F.get(found, 0)["value"].cast("string")
+    return headers_map[name].cast("string")
 
 
 def read_messages(
