@@ -4,12 +4,19 @@ Jobs talk to topics through these functions. With ``format="kafka"`` they use
 Spark's Kafka connector (its package must be on the classpath). Otherwise a
 topic is a folder of Parquet files with Kafka's columns (``key, value, topic,
 partition, offset, timestamp, timestampType``), which Spark reads as a table or
-as a file stream; each publish appends new files, as a producer appends to a
-log, so a stream over the folder sees every publish once and in order.
+as a file stream. Each publish writes one new segment folder
+(``segment=<id>``), as a producer appends to a log, so a stream over the
+folder sees every publish once and in order. Publishing the same segment id
+again replaces that segment, which makes a retried publish harmless. Next to
+the data, ``_offsets`` keeps one row per partition and segment with the next
+free offset, so numbering new messages never rereads the topic.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +79,11 @@ def read_messages(
     return reader.format(format).schema(schema).options(**opts).load(source).select(*columns)
 
 
+def new_segment() -> str:
+    """A fresh segment id; ids sort in the order they were made."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def topic_partition(key_col: str, partitions: int) -> F.Column:
     """The topic partition of a message: a hash of its key, so one key stays in one partition."""
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(partitions)).cast("int")
@@ -86,6 +98,7 @@ def publish(
     partitions: int = 12,
     options: dict[str, str] | None = None,
     header_columns: tuple[str, ...] = (),
+    segment: str | None = None,
 ) -> None:
     """Append keyed messages (``key, value``) to a topic.
 
@@ -96,6 +109,8 @@ def publish(
     write is one Spark job whose files appear together when it commits, so a
     failed publish leaves nothing behind. ``header_columns`` travel with each
     message as headers (for example the file and line a reading came from).
+    ``segment`` names the segment to write (a fresh one by default); writing
+    a segment id again replaces it with the same offsets.
     """
     opts = dict(options or {})
     if header_columns:
@@ -109,7 +124,8 @@ def publish(
         ordered.select(*sent).write.format("kafka").options(**opts).save()
         return
     spark = messages.sparkSession
-    start = _next_offsets(spark, destination)
+    segment = segment or new_segment()
+    start = _next_offsets(spark, destination, exclude=segment)
     ordering = [*order, "key"] if order else ["key"]
     w = Window.partitionBy("partition").orderBy(*ordering)
     staged = messages.withColumn("partition", topic_partition("key", partitions))
@@ -129,20 +145,34 @@ def publish(
         F.lit(0).alias("timestampType"),
         (F.col("headers") if header_columns else F.lit(None).cast(HEADER_TYPE)).alias("headers"),
     )
-    out.write.mode("append").format(format).options(**opts).save(destination)
+    _write_segment(out, destination, segment, format, opts)
 
 
-def _next_offsets(spark: SparkSession, destination: str) -> DataFrame | None:
+def _write_segment(out: DataFrame, destination: str, segment: str, format: str, opts: dict) -> None:
+    """Write one segment and record its next free offset per partition."""
+    spark = out.sparkSession
+    path = f"{destination}/segment={segment}"
+    out.write.mode("overwrite").format(format).options(**opts).save(path)
+    written = spark.read.format(format).load(path)
+    summary = written.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+    summary.coalesce(1).write.mode("overwrite").parquet(f"{destination}/_offsets/segment={segment}")
+
+
+def _next_offsets(spark: SparkSession, destination: str, exclude: str | None = None) -> DataFrame | None:
     """``partition, _next``: the first free offset of each partition, or None if empty."""
-    try:
-        existing = spark.read.schema(TOPIC_SCHEMA_WITH_HEADERS).parquet(destination)
-        existing.limit(1).collect()
-    except Exception:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{destination}/_offsets")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
-    return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+    offsets = spark.read.parquet(f"{destination}/_offsets")
+    if exclude is not None:
+        offsets = offsets.where(F.col("segment") != F.lit(exclude))
+    return offsets.groupBy("partition").agg(F.max("_next").alias("_next"))
 
 
-def append_messages(messages: DataFrame, destination: str, format: str = "parquet") -> None:
+def append_messages(
+    messages: DataFrame, destination: str, format: str = "parquet", segment: str | None = None
+) -> None:
     """Append messages that already carry their topic columns to an offline topic.
 
     Used to load a dump of a topic (one row per delivered message) back into a
@@ -151,7 +181,8 @@ def append_messages(messages: DataFrame, destination: str, format: str = "parque
     """
     from meterstream.functions.decoding import distinct_messages
 
-    distinct_messages(messages.select(*TOPIC_COLUMNS)).write.mode("append").format(format).save(destination)
+    rows = distinct_messages(messages.select(*TOPIC_COLUMNS))
+    _write_segment(rows, destination, segment or new_segment(), format, {})
 
 
 def write_results(
