@@ -65,14 +65,16 @@ def finish_exact_sum() -> Column:
 def keep_first_copy(df: DataFrame, key: str, copy_of: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Drop rows that repeat ``copy_of`` within a ``key`` group.
 
-    Runs as a window partitioned by ``key`` plus ``copy_of``, so it reuses the
-    shuffle and sort of a following per-``key`` window ordered by ``order``
-    instead of shuffling the data a second time.
+    The rows are hash-partitioned by ``key`` once; the copy test is a window
+    partitioned by ``key`` plus ``copy_of`` on that partitioning, so a
+    following per-``key`` window ordered by ``order`` reuses the same shuffle
+    and sort. Spark also drops copies within each task before the shuffle.
     """
     same = list(copy_of)
     ordering = list(order) + [c for c in same if c not in order]
     w = Window.partitionBy(key, *same).orderBy(*ordering)
-    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    spread = df.repartition(key)
+    return spread.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def running_stats(

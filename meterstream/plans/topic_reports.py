@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterstream.functions.decoding import decode_readings, distinct_messages
+from meterstream.functions.decoding import decode_readings, decode_until_invalid, distinct_messages
 from meterstream.functions.rendering import render_lookups, render_results
 from meterstream.functions.times import hour_label, with_event_time_ms
 from meterstream.operators.lookup import ANSWER_COLUMNS, lookup_household, lookup_households
@@ -56,6 +56,11 @@ def decode_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_readings(distinct_messages(topic_dump(spark, data_dir)), on_error="fail").select(*READING_COLUMNS)
 
 
+def decode_readings_until_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings decoded before each topic partition's first invalid message."""
+    return decode_until_invalid(distinct_messages(topic_dump(spark, data_dir)))
+
+
 def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages set aside with their error kind, raw value and key text."""
     rejected = flagged_messages(spark, data_dir).where(F.col("error").isNotNull())
@@ -70,13 +75,10 @@ def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages and households per validation outcome (null = valid)."""
-    household = F.get_json_object(F.col("value").cast("string"), "$.household")
-    flagged = flagged_messages(spark, data_dir).withColumn(
-        "_household", F.coalesce(F.col("household"), household)
-    )
-    return flagged.groupBy("error").agg(
+    # household is the readable household text, also for rejected messages.
+    return flagged_messages(spark, data_dir).groupBy("error").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("_household").alias("households"),
+        F.count_distinct("household").alias("households"),
     )
 
 
@@ -117,10 +119,18 @@ def monitoring_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered_results(spark, data_dir)
 
 
+def distinct_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``partition, offset`` and ``columns`` of each valid message, copies dropped.
+
+    Copies are identical, so this is a hash aggregate on a few decoded
+    columns: it shuffles on the whole key, which spreads a busy household
+    over all tasks, and combines copies within a task before the shuffle.
+    """
+    return valid_readings(spark, data_dir).select(*MESSAGE_KEY, *columns).distinct()
+
+
 def _stats(spark: SparkSession, data_dir: str, zero_seed: bool) -> DataFrame:
-    # Dropping copies shuffles on the message key, which spreads a busy
-    # household over all tasks; the grouped aggregate then combines map-side.
-    readings = valid_readings(spark, data_dir).dropDuplicates(list(MESSAGE_KEY))
+    readings = distinct_readings(spark, data_dir, "household", "voltage")
     return household_stats(readings, zero_seed=zero_seed).select(*STATS_COLUMNS)
 
 
@@ -157,7 +167,7 @@ def _drop_copies_in_window(readings: DataFrame) -> DataFrame:
 
 def latest_result_per_household(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's last published result: statistics and hour of its last arrival."""
-    readings = valid_readings(spark, data_dir).dropDuplicates(list(MESSAGE_KEY))
+    readings = distinct_readings(spark, data_dir, "household", "voltage", "event_time")
     return latest_results(readings)
 
 
