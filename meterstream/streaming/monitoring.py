@@ -7,8 +7,8 @@ each valid reading appends its rendered result; invalid messages are set aside
 in a quarantine with their error kind and raw text. Stopping and restarting
 from the same checkpoint continues exactly where the job stopped.
 
-Both outputs come from one streaming query (one read and one decode of each
-message). Each micro-batch is written with ``foreachBatch``: into folders, a
+Both outputs come from one streaming query with one stateful operator (one
+read and one decode of each message). Each micro-batch is written with ``foreachBatch``: into folders, a
 batch replaces its own sub-folder, so a batch replayed after a failure
 overwrites what it wrote before and every result appears once; into Kafka,
 delivery is at least once.
@@ -24,9 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterstream.functions.decoding import decode_readings
 from meterstream.functions.rendering import render_results
-from meterstream.functions.times import with_watermark
+from meterstream.functions.times import hour_label, with_watermark
+from meterstream.operators.statistics import seeded_max, seeded_min
 from meterstream.sources.topic import read_messages
-from meterstream.streaming.running_state import running_stats_stream
+from meterstream.streaming.running_state import running_fold
 
 RESULT = "result"
 REJECT = "reject"
@@ -70,11 +71,31 @@ class MonitoringJob:
 
 
 def monitoring_stream(messages: DataFrame, watermark_delay: str = "10 seconds", zero_seed: bool = True) -> DataFrame:
-    """Results and rejected messages of a message stream, tagged by ``kind``."""
-    decoded = decode_readings(messages, on_error="flag")
-    valid = with_watermark(decoded.where(F.col("error").isNull()), watermark_delay)
-    results = render_results(running_stats_stream(valid, zero_seed=zero_seed)).select(
-        F.lit(RESULT).alias("kind"),
+    """Results and rejected messages of a message stream, tagged by ``kind``.
+
+    Every message is read and decoded once; valid and rejected messages go
+    through the same per-household stateful operator, which folds the valid
+    readings and passes the rejected ones through untouched.
+    """
+    decoded = with_watermark(decode_readings(messages, on_error="flag"), watermark_delay)
+    folded = running_fold(decoded, with_rejects=True)
+    valid = F.col("error").isNull()
+    rows = render_results(
+        folded.select(
+            "partition",
+            "offset",
+            "household",
+            hour_label(F.col("event_time")).alias("hour"),
+            (F.col("voltage_sum") / F.col("reading_count")).alias("average_voltage"),
+            seeded_min(F.col("voltage_min"), zero_seed).alias("minimum_voltage"),
+            seeded_max(F.col("voltage_max"), zero_seed).alias("maximum_voltage"),
+            "error",
+            "raw_value",
+            "key",
+        )
+    )
+    return rows.select(
+        F.when(valid, F.lit(RESULT)).otherwise(F.lit(REJECT)).alias("kind"),
         "partition",
         "offset",
         "household",
@@ -82,26 +103,11 @@ def monitoring_stream(messages: DataFrame, watermark_delay: str = "10 seconds",
         "average_voltage",
         "minimum_voltage",
         "maximum_voltage",
-        "result",
-        F.lit(None).cast("string").alias("error"),
-        F.lit(None).cast("string").alias("raw_value"),
-        F.lit(None).cast("string").alias("key"),
-    )
-    rejected = decoded.where(F.col("error").isNotNull()).select(
-        F.lit(REJECT).alias("kind"),
-        "partition",
-        "offset",
-        F.lit(None).cast("string").alias("household"),
-        F.lit(None).cast("string").alias("hour"),
-        F.lit(None).cast("double").alias("average_voltage"),
-        F.lit(None).cast("double").alias("minimum_voltage"),
-        F.lit(None).cast("double").alias("maximum_voltage"),
-        F.lit(None).cast("string").alias("result"),
+        F.when(valid, F.col("result")).alias("result"),
         "error",
-        F.col("value").cast("string").alias("raw_value"),
-        F.col("key").cast("string").alias("key"),
+        "raw_value",
+        "key",
     )
-    return results.unionByName(rejected)
 
 
 def _write_batch(job: MonitoringJob):

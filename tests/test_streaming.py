@@ -69,6 +69,18 @@ def test_redelivered_offset_counts_once(spark):
     assert [(r.reading_count, r.voltage_sum) for r in state] == [(2, 490.0)]
 
 
+def test_redelivered_rejected_message_quarantined_once(spark):
+    job = _job(spark)
+    frame = topic_frame(spark, [message(voltage="240"), message(voltage="?"), message(x=1)])
+    append_messages(frame, job.topic)
+    stream_jobs.run_to_end(start_monitoring(spark, job))
+    append_messages(frame.where("offset >= 1"), job.topic)
+    stream_jobs.run_to_end(start_monitoring(spark, job))
+    errors = sorted(r.error for r in read_quarantine(spark, job.quarantine).collect())
+    assert errors == ["bad_number", "unknown_field"]
+    assert read_results(spark, job.results).count() == 1
+
+
 def test_state_readable_while_running_and_as_of_batch(spark):
     job = _job(spark)
     frames = _segments(spark)
