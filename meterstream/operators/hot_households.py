@@ -1,0 +1,162 @@
+"""Running statistics for households too large for one task.
+
+The running sum adds one voltage at a time in arrival order, in double
+precision, so it cannot be regrouped: every partial sum depends on the exact
+double before it. A household holding a large share of all readings would
+therefore put all its rows through one task of the per-household window.
+This module keeps the exact fold but moves almost all of the work out of that
+task:
+
+1. Each hot household's readings are cut into blocks of consecutive arrival
+   positions (``block``), and every block is collected, in parallel, into
+   the ordered array of its voltages.
+2. One pass per household walks its blocks in order and folds only those
+   voltage arrays (eight bytes a reading, streamed block by block with
+   constant memory), emitting the exact running sum, count, minimum and
+   maximum at the start of every block.
+3. Every block, in parallel, continues the fold from its starting values
+   over its own rows and emits the per-reading results.
+
+Step 3 performs the very same additions in the same order as a single pass,
+so the results are bit-for-bit those of the window. Households are routed
+here from a sample, so the choice never changes a result, only where the
+work runs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from meterstream.streaming.shipping import ship_package
+
+# Readings per block; a block is one task's worth of work in step 3.
+BLOCK_ROWS = 200_000
+
+_CARRY_SCHEMA = T.StructType(
+    [
+        T.StructField("_hh", T.StringType()),
+        T.StructField("_block", T.LongType()),
+        T.StructField("_sum0", T.DoubleType()),
+        T.StructField("_n0", T.LongType()),
+        T.StructField("_min0", T.DoubleType()),
+        T.StructField("_max0", T.DoubleType()),
+    ]
+)
+
+
+def hot_households(
+    sample: DataFrame,
+    key: str = "household",
+    fraction: float = 1.0,
+    min_share: float = 0.05,
+    min_rows: int = 4 * BLOCK_ROWS,
+    max_keys: int = 64,
+) -> list:
+    """Households too large for one task, judged from a sample of readings.
+
+    ``sample`` holds about ``fraction`` of all readings. A household is hot
+    when it has at least ``min_share`` of the sample and an estimated
+    ``min_rows`` readings in all. Only ``1 / min_share`` keys can pass, and
+    at most ``max_keys`` are kept, so the list is small by construction; it
+    is collected to route rows.
+    """
+    limit = min(max_keys, int(1 / min_share) + 1)
+    total = sample.count()
+    if total == 0:
+        return []
+    floor = max(min_share * total, min_rows * fraction)
+    counts = sample.groupBy(key).count().where(F.col("count") >= F.lit(floor))
+    return [r[key] for r in counts.orderBy(F.desc("count")).limit(limit).collect()]
+
+
+def _carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold block voltage arrays in (household, block) order; emit each block's start."""
+    import numpy as np
+
+    current = None
+    total, count, low, high = 0.0, 0, np.inf, -np.inf
+    for batch in batches:
+        out = {"_hh": [], "_block": [], "_sum0": [], "_n0": [], "_min0": [], "_max0": []}
+        for hh, block, values in zip(batch["_hh"], batch["_block"], batch["_vals"]):
+            if hh != current:
+                current = hh
+                total, count, low, high = 0.0, 0, np.inf, -np.inf
+            out["_hh"].append(hh)
+            out["_block"].append(block)
+            out["_sum0"].append(total)
+            out["_n0"].append(count)
+            out["_min0"].append(low)
+            out["_max0"].append(high)
+            v = np.asarray(values, dtype="float64")
+            if len(v):
+                total = float(np.cumsum(np.concatenate(([total], v)))[-1])
+                count += len(v)
+                low = min(low, float(v.min()))
+                high = max(high, float(v.max()))
+        yield pd.DataFrame(out)
+
+
+def _block_fold(order: Sequence[str], value: str):
+    def fold(rows: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        rows = rows.sort_values(list(order), kind="stable")
+        v = rows[value].to_numpy(dtype="float64")
+        start = rows.iloc[0]
+        sums = np.cumsum(np.concatenate(([start["_sum0"]], v)))[1:]
+        mins = np.minimum.accumulate(np.concatenate(([start["_min0"]], v)))[1:]
+        maxs = np.maximum.accumulate(np.concatenate(([start["_max0"]], v)))[1:]
+        counts = int(start["_n0"]) + np.arange(1, len(v) + 1, dtype="int64")
+        out = rows.drop(columns=["_sum0", "_n0", "_min0", "_max0"])
+        out["_sum"] = sums
+        out["_n"] = counts
+        out["_min"] = mins
+        out["_max"] = maxs
+        return out
+
+    return fold
+
+
+def blocked_running_fold(
+    readings: DataFrame,
+    key: str,
+    value: str,
+    order: Sequence[str],
+    block: Column,
+    keep: Sequence[str],
+) -> DataFrame:
+    """Per reading: ``keep`` columns plus the running ``_sum, _n, _min, _max``.
+
+    ``block`` must not decrease along ``order`` within a household (for
+    arrival positions, ``partition`` and ``offset`` divided by a block size).
+    """
+    ship_package(readings.sparkSession)
+    rows = readings.select(
+        F.col(key).alias("_hh"),
+        block.cast("long").alias("_block"),
+        *[F.col(c) for c in dict.fromkeys([*order, value, *keep]) if c != key],
+    )
+    ordered = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
+    arrays = rows.groupBy("_hh", "_block").agg(F.transform(ordered, lambda s: s["_v"]).alias("_vals"))
+    carries = (
+        arrays.repartition("_hh")
+        .sortWithinPartitions("_hh", "_block")
+        .mapInPandas(_carries, _CARRY_SCHEMA)
+    )
+    joined = rows.join(carries, ["_hh", "_block"])
+    schema = T.StructType(
+        [f for f in joined.schema.fields if f.name not in ("_sum0", "_n0", "_min0", "_max0")]
+        + [
+            T.StructField("_sum", T.DoubleType()),
+            T.StructField("_n", T.LongType()),
+            T.StructField("_min", T.DoubleType()),
+            T.StructField("_max", T.DoubleType()),
+        ]
+    )
+    folded = joined.groupBy("_hh", "_block").applyInPandas(_block_fold(order, value), schema)
+    return folded.withColumn(key, F.col("_hh")).drop("_hh", "_block")

@@ -85,6 +85,9 @@ def running_stats(
     zero_seed: bool = True,
     copy_of: Sequence[str] | None = None,
     event_time: str | None = "event_time",
+    hot: Sequence[str] = (),
+    block: Column | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per reading with the household's statistics up to and including it.
 
@@ -93,8 +96,17 @@ def running_stats(
     Readings are folded in ``order`` (arrival order), never in event-time
     order; nothing resets by hour. ``copy_of`` names columns whose repetition
     within a household marks a re-delivered copy that counts once.
+
+    Households listed in ``hot`` are folded block by block
+    (``operators.hot_households``), ``block`` numbering consecutive runs of
+    ``order``; the others in one window pass. Both give the same doubles.
+    ``keep`` limits the columns carried through (all by default).
     """
+    if hot:
+        return _split_running(readings, key, value, order, zero_seed, copy_of, event_time, hot, block, keep)
     df = readings
+    if keep is not None:
+        df = df.select(*dict.fromkeys([*keep, key, value, *order, *([event_time] if event_time else [])]))
     if copy_of:
         df = keep_first_copy(df, key, copy_of, order)
     w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -111,6 +123,32 @@ def running_stats(
     return out
 
 
+def _split_running(readings, key, value, order, zero_seed, copy_of, event_time, hot, block, keep) -> DataFrame:
+    from meterstream.operators.hot_households import BLOCK_ROWS, blocked_running_fold
+
+    is_hot = F.col(key).isin(list(hot))
+    cold = running_stats(readings.where(~is_hot), key, value, order, zero_seed, copy_of, event_time, keep=keep)
+    cols = list(dict.fromkeys([*(keep or readings.columns), key, value, *order, *([event_time] if event_time else [])]))
+    hot_rows = readings.where(is_hot).select(*cols)
+    if copy_of:
+        # Copies are identical rows; a hash aggregate on the whole row spreads
+        # a hot household over all tasks.
+        hot_rows = hot_rows.distinct()
+    if block is None:
+        block = F.floor(F.col(order[-1]) / F.lit(BLOCK_ROWS))
+    folded = blocked_running_fold(hot_rows, key, value, order, block, [c for c in cols if c not in (key,)])
+    hot_out = folded.withColumns(
+        {
+            "average_voltage": F.col("_sum") / F.col("_n"),
+            "minimum_voltage": seeded_min(F.col("_min"), zero_seed),
+            "maximum_voltage": seeded_max(F.col("_max"), zero_seed),
+        }
+    ).drop("_sum", "_n", "_min", "_max")
+    if event_time:
+        hot_out = hot_out.withColumn("hour", hour_label(F.col(event_time)))
+    return cold.unionByName(hot_out.select(*cold.columns))
+
+
 def household_stats(
     readings: DataFrame,
     key: str = "household",

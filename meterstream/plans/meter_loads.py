@@ -17,6 +17,7 @@ from meterstream.functions.columns import evaluate_once
 from meterstream.functions.decoding import finite_decimal, parse_date_time, parse_decimal, voltage_text
 from meterstream.operators import households
 from meterstream.operators.households import FANNED_COLUMNS, encode_fanned, encode_readings
+from meterstream.operators.hot_households import hot_households
 from meterstream.operators.statistics import household_stats, running_stats
 from meterstream.plans.tables import meter_files, meter_lines, table
 from meterstream.schemas import (
@@ -120,7 +121,11 @@ def meter_file_household_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_file_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running statistics per household in the order the loader publishes."""
-    running = running_stats(file_readings(spark, data_dir), order=PUBLISH_ORDER)
+    readings = file_readings(spark, data_dir)
+    sample = meter_lines(spark, data_dir).sample(0.01, seed=17).join(meter_files(spark, data_dir), "file_path")
+    hot = hot_households(sample, fraction=0.01)
+    # A block is one file, or the files sharing a modification time.
+    running = running_stats(readings, order=PUBLISH_ORDER, hot=hot, block=F.unix_micros(F.col("modified_at")))
     return running.select(
         "file_path", "line_no", "household", "hour", "average_voltage", "minimum_voltage", "maximum_voltage"
     )

@@ -1,0 +1,66 @@
+"""Block-by-block running statistics for households too large for one task."""
+
+from __future__ import annotations
+
+import pytest
+from helpers import message, topic_frame
+from pyspark.sql import functions as F
+
+from meterstream.functions.decoding import decode_readings
+from meterstream.operators.hot_households import hot_households
+from meterstream.operators.statistics import running_stats
+from meterstream.plans import events_readings, topic_reports
+
+COLUMNS = ["partition", "offset", "household", "hour", "average_voltage", "minimum_voltage", "maximum_voltage"]
+KEEP = ("partition", "offset", "household", "voltage", "event_time")
+
+
+def _block(size: int):
+    return F.col("partition") * F.lit(1_000_000_000_000) + F.floor(F.col("offset") / F.lit(size))
+
+
+@pytest.mark.parametrize("which,size", [("small_dir", 25), ("odd_dir", 700)])
+def test_blocked_fold_equals_window_bit_for_bit(spark, request, which, size):
+    data_dir = request.getfixturevalue(which)
+    readings = topic_reports.valid_readings(spark, data_dir)
+    sample = topic_reports.distinct_valid_readings(spark, data_dir)
+    hot = hot_households(sample, min_share=0.02, min_rows=0)
+    assert hot
+    split = running_stats(readings, copy_of=("partition", "offset"), hot=hot, block=_block(size), keep=KEEP)
+    window = running_stats(readings, copy_of=("partition", "offset"), keep=KEEP)
+    got = {(r.partition, r.offset): tuple(r) for r in split.select(*COLUMNS).collect()}
+    want = {(r.partition, r.offset): tuple(r) for r in window.select(*COLUMNS).collect()}
+    assert got == want
+
+
+def test_blocked_fold_with_copies_and_signed_voltages(spark):
+    # Made-up readings: one household, re-delivered copies, negative voltages.
+    values = [message(household="h", time=f"1:{i % 60:02d}:00", voltage=str((-1) ** i * (i + 0.1))) for i in range(50)]
+    frame = topic_frame(spark, values)
+    readings = decode_readings(frame.unionByName(frame.where("offset % 3 = 0")), on_error="drop")
+    split = running_stats(readings, copy_of=("partition", "offset"), hot=["h"], block=_block(4), keep=KEEP)
+    window = running_stats(readings, copy_of=("partition", "offset"), keep=KEEP)
+    assert sorted(tuple(r) for r in split.select(*COLUMNS).collect()) == sorted(
+        tuple(r) for r in window.select(*COLUMNS).collect()
+    )
+    assert split.count() == 50
+
+
+def test_events_blocked_equals_window(spark, small_dir):
+    events = events_readings.table(spark, small_dir, "events")
+    readings = events_readings.events_as_readings(events)
+    order = ("seq", "ts", "value")
+    hot = hot_households(readings, min_share=0.05, min_rows=0)
+    cols = ["seq", "household", "hour", "average_voltage", "minimum_voltage", "maximum_voltage"]
+    split = running_stats(readings, order=order, copy_of=events_readings.EVENT_COLUMNS, hot=hot,
+                          block=F.floor(F.col("seq") / F.lit(40)))
+    window = running_stats(readings, order=order, copy_of=events_readings.EVENT_COLUMNS)
+    assert sorted(tuple(r) for r in split.select(*cols).collect()) == sorted(
+        tuple(r) for r in window.select(*cols).collect()
+    )
+
+
+def test_hot_list_is_bounded(spark, small_dir):
+    sample = topic_reports.distinct_valid_readings(spark, small_dir)
+    assert len(hot_households(sample, min_share=0.001, min_rows=0, max_keys=3)) <= 3
+    assert hot_households(sample, min_share=0.05, min_rows=10**12, fraction=1.0) == []
