@@ -45,6 +45,7 @@ _CARRY_SCHEMA = T.StructType(
         T.StructField("_n0", T.LongType()),
         T.StructField("_min0", T.DoubleType()),
         T.StructField("_max0", T.DoubleType()),
+        T.StructField("_t0", T.TimestampType()),
     ]
 )
 
@@ -79,40 +80,53 @@ def _carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import numpy as np
 
     current = None
-    total, count, low, high = 0.0, 0, np.inf, -np.inf
+    total, count, low, high, latest = 0.0, 0, np.inf, -np.inf, pd.NaT
     for batch in batches:
-        out = {"_hh": [], "_block": [], "_sum0": [], "_n0": [], "_min0": [], "_max0": []}
-        for hh, block, values in zip(batch["_hh"], batch["_block"], batch["_vals"]):
+        out = {"_hh": [], "_block": [], "_sum0": [], "_n0": [], "_min0": [], "_max0": [], "_t0": []}
+        for hh, block, values, tmax in zip(batch["_hh"], batch["_block"], batch["_vals"], batch["_tmax"]):
             if hh != current:
                 current = hh
-                total, count, low, high = 0.0, 0, np.inf, -np.inf
+                total, count, low, high, latest = 0.0, 0, np.inf, -np.inf, pd.NaT
             out["_hh"].append(hh)
             out["_block"].append(block)
             out["_sum0"].append(total)
             out["_n0"].append(count)
             out["_min0"].append(low)
             out["_max0"].append(high)
+            out["_t0"].append(latest)
+            if not pd.isna(tmax) and (pd.isna(latest) or tmax > latest):
+                latest = tmax
             v = np.asarray(values, dtype="float64")
             if len(v):
                 total = float(np.cumsum(np.concatenate(([total], v)))[-1])
                 count += len(v)
                 low = min(low, float(v.min()))
                 high = max(high, float(v.max()))
-        yield pd.DataFrame(out)
+        frame = pd.DataFrame(out)
+        frame["_t0"] = pd.to_datetime(frame["_t0"])
+        yield frame
 
 
-def _block_fold(order: Sequence[str], value: str):
+def _block_fold(order: Sequence[str], value: str, time: str | None):
     def fold(rows: pd.DataFrame) -> pd.DataFrame:
         import numpy as np
 
         rows = rows.sort_values(list(order), kind="stable")
+        if time is not None:
+            # Latest event time among the household's earlier arrivals.
+            previous = rows[time].shift(1)
+            before = previous.cummax() if len(rows) else previous
+            carry = rows["_t0"].iloc[0]
+            if not pd.isna(carry):
+                before = before.where(before.notna() & (before > carry), carry)
+            rows = rows.assign(_before=before.to_numpy())
         v = rows[value].to_numpy(dtype="float64")
         start = rows.iloc[0]
         sums = np.cumsum(np.concatenate(([start["_sum0"]], v)))[1:]
         mins = np.minimum.accumulate(np.concatenate(([start["_min0"]], v)))[1:]
         maxs = np.maximum.accumulate(np.concatenate(([start["_max0"]], v)))[1:]
         counts = int(start["_n0"]) + np.arange(1, len(v) + 1, dtype="int64")
-        out = rows.drop(columns=["_sum0", "_n0", "_min0", "_max0"])
+        out = rows.drop(columns=["_sum0", "_n0", "_min0", "_max0", "_t0"])
         out["_sum"] = sums
         out["_n"] = counts
         out["_min"] = mins
@@ -129,20 +143,26 @@ def blocked_running_fold(
     order: Sequence[str],
     block: Column,
     keep: Sequence[str],
+    time: str | None = None,
 ) -> DataFrame:
     """Per reading: ``keep`` columns plus the running ``_sum, _n, _min, _max``.
 
     ``block`` must not decrease along ``order`` within a household (for
     arrival positions, ``partition`` and ``offset`` divided by a block size).
+    With ``time``, also ``_before``: the latest ``time`` among the
+    household's earlier readings (null for its first).
     """
     ship_package(readings.sparkSession)
     rows = readings.select(
         F.col(key).alias("_hh"),
         block.cast("long").alias("_block"),
-        *[F.col(c) for c in dict.fromkeys([*order, value, *keep]) if c != key],
+        *[F.col(c) for c in dict.fromkeys([*order, value, *keep, *([time] if time else [])]) if c != key],
     )
     ordered = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
-    arrays = rows.groupBy("_hh", "_block").agg(F.transform(ordered, lambda s: s["_v"]).alias("_vals"))
+    arrays = rows.groupBy("_hh", "_block").agg(
+        F.transform(ordered, lambda s: s["_v"]).alias("_vals"),
+        (F.max(time) if time else F.lit(None).cast("timestamp")).alias("_tmax"),
+    )
     carries = (
         arrays.repartition("_hh")
         .sortWithinPartitions("_hh", "_block")
@@ -150,7 +170,8 @@ def blocked_running_fold(
     )
     joined = rows.join(carries, ["_hh", "_block"])
     schema = T.StructType(
-        [f for f in joined.schema.fields if f.name not in ("_sum0", "_n0", "_min0", "_max0")]
+        [f for f in joined.schema.fields if f.name not in ("_sum0", "_n0", "_min0", "_max0", "_t0")]
+        + ([T.StructField("_before", T.TimestampType())] if time else [])
         + [
             T.StructField("_sum", T.DoubleType()),
             T.StructField("_n", T.LongType()),
@@ -158,5 +179,5 @@ def blocked_running_fold(
             T.StructField("_max", T.DoubleType()),
         ]
     )
-    folded = joined.groupBy("_hh", "_block").applyInPandas(_block_fold(order, value), schema)
+    folded = joined.groupBy("_hh", "_block").applyInPandas(_block_fold(order, value, time), schema)
     return folded.withColumn(key, F.col("_hh")).drop("_hh", "_block")

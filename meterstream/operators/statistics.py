@@ -124,20 +124,34 @@ def running_stats(
 
 
 def _split_running(readings, key, value, order, zero_seed, copy_of, event_time, hot, block, keep) -> DataFrame:
-    from meterstream.operators.hot_households import BLOCK_ROWS, blocked_running_fold
-
     is_hot = F.col(key).isin(list(hot))
     cold = running_stats(readings.where(~is_hot), key, value, order, zero_seed, copy_of, event_time, keep=keep)
+    warm = _hot_running(readings.where(is_hot), key, value, order, zero_seed, copy_of, event_time, block, keep)
+    return cold.unionByName(warm.select(*cold.columns))
+
+
+def _hot_running(
+    readings, key, value, order, zero_seed, copy_of, event_time, block, keep, lateness: bool = False
+) -> DataFrame:
+    """Running statistics of hot households, folded block by block."""
+    from meterstream.operators.hot_households import BLOCK_ROWS, blocked_running_fold
+
     cols = list(dict.fromkeys([*(keep or readings.columns), key, value, *order, *([event_time] if event_time else [])]))
-    hot_rows = readings.where(is_hot).select(*cols)
+    rows = readings.select(*cols)
     if copy_of:
         # Copies are identical rows; a hash aggregate on the whole row spreads
         # a hot household over all tasks.
-        hot_rows = hot_rows.distinct()
+        rows = rows.distinct()
     if block is None:
         block = F.floor(F.col(order[-1]) / F.lit(BLOCK_ROWS))
-    folded = blocked_running_fold(hot_rows, key, value, order, block, [c for c in cols if c not in (key,)])
-    hot_out = folded.withColumns(
+    folded = blocked_running_fold(
+        rows, key, value, order, block, [c for c in cols if c != key], time=event_time if lateness else None
+    )
+    if lateness:
+        folded = folded.withColumn(
+            "lag_seconds", F.unix_seconds(F.col("_before")) - F.unix_seconds(F.col(event_time))
+        ).drop("_before")
+    out = folded.withColumns(
         {
             "average_voltage": F.col("_sum") / F.col("_n"),
             "minimum_voltage": seeded_min(F.col("_min"), zero_seed),
@@ -145,8 +159,8 @@ def _split_running(readings, key, value, order, zero_seed, copy_of, event_time,
         }
     ).drop("_sum", "_n", "_min", "_max")
     if event_time:
-        hot_out = hot_out.withColumn("hour", hour_label(F.col(event_time)))
-    return cold.unionByName(hot_out.select(*cold.columns))
+        out = out.withColumn("hour", hour_label(F.col(event_time)))
+    return out
 
 
 def household_stats(
@@ -219,6 +233,9 @@ def late_readings(
     order: Sequence[str] = ("partition", "offset"),
     zero_seed: bool = True,
     event_time: str = "event_time",
+    hot: Sequence[str] = (),
+    block: Column | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Running results of readings that arrive behind the watermark.
 
@@ -229,6 +246,15 @@ def late_readings(
     ``lag_seconds`` behind that greatest earlier event time. The lateness test
     shares the running window's partitioning and order, so it adds no shuffle.
     """
+    if hot:
+        is_hot = F.col(key).isin(list(hot))
+        cold = late_readings(readings.where(~is_hot), delay_seconds, key, value, order, zero_seed, event_time, keep=keep)
+        hot_late = _hot_running(
+            readings.where(is_hot), key, value, order, zero_seed, None, event_time, block, keep, lateness=True
+        ).where(F.col("lag_seconds") > delay_seconds)
+        return cold.unionByName(hot_late.select(*cold.columns))
+    if keep is not None:
+        readings = readings.select(*dict.fromkeys([*keep, key, value, *order, event_time]))
     earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     running = running_stats(readings, key, value, order, zero_seed, event_time=event_time)
     lag = F.unix_seconds(F.max(F.col(event_time)).over(earlier)) - F.unix_seconds(F.col(event_time))

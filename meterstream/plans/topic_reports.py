@@ -170,7 +170,13 @@ def household_voltage_stats_true_extremes(spark: SparkSession, data_dir: str) ->
 
 def late_readings_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running results of readings more than 10 seconds behind their household's watermark."""
-    late = late_readings(valid_readings(spark, data_dir).transform(_drop_copies_in_window))
+    readings = distinct_readings(spark, data_dir, "household", "voltage", "event_time")
+    late = late_readings(
+        readings,
+        hot=hot_topic_households(spark, data_dir),
+        block=arrival_block(),
+        keep=("partition", "offset", "household", "voltage", "event_time"),
+    )
     return late.select(
         "partition",
         "offset",
@@ -183,12 +189,6 @@ def late_readings_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _drop_copies_in_window(readings: DataFrame) -> DataFrame:
-    from meterstream.operators.statistics import keep_first_copy
-
-    return keep_first_copy(readings, "household", MESSAGE_KEY, MESSAGE_KEY)
-
-
 def latest_result_per_household(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's last published result: statistics and hour of its last arrival."""
     readings = distinct_readings(spark, data_dir, "household", "voltage", "event_time")

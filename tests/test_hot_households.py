@@ -64,3 +64,17 @@ def test_hot_list_is_bounded(spark, small_dir):
     sample = topic_reports.distinct_valid_readings(spark, small_dir)
     assert len(hot_households(sample, min_share=0.001, min_rows=0, max_keys=3)) <= 3
     assert hot_households(sample, min_share=0.05, min_rows=10**12, fraction=1.0) == []
+
+
+def test_late_readings_blocked_equals_window(spark, odd_dir):
+    from meterstream.operators.statistics import late_readings
+
+    readings = topic_reports.distinct_readings(spark, odd_dir, "household", "voltage", "event_time")
+    hot = hot_households(readings, min_share=0.02, min_rows=0)
+    cols = ["partition", "offset", "household", "hour", "lag_seconds", "average_voltage", "minimum_voltage",
+            "maximum_voltage"]
+    split = late_readings(readings, hot=hot, block=_block(300), keep=KEEP)
+    window = late_readings(readings, keep=KEEP)
+    got = sorted(tuple(r) for r in split.select(*cols).collect())
+    assert got == sorted(tuple(r) for r in window.select(*cols).collect())
+    assert len(got) > 0
