@@ -1,0 +1 @@
+"""Column functions: decoding and validation, times, rendering."""

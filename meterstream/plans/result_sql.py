@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the batch jobs compute.
+"""SQL (DuckDB) stating what the jobs return.
 
 Each constant is a DuckDB query over the input tables registered as views
 under their own names (``reading_messages``, ``meter_lines``, ...). Tests run

@@ -1,0 +1 @@
+"""Sources and sinks: meter files, reading and result topics."""

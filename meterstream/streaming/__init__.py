@@ -1,0 +1 @@
+"""Structured Streaming jobs: the monitoring job, its state, and the file loader."""

@@ -1,4 +1,4 @@
-"""The batch jobs against their reference SQL, run by DuckDB on the same tables."""
+"""The jobs against the SQL statement of their results, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -8,44 +8,44 @@ import math
 import duckdb
 import pytest
 
-from meterstream.plans import events_readings, meter_loads, reference_sql, stream_jobs, topic_reports
+from meterstream.plans import events_readings, meter_loads, result_sql, stream_jobs, topic_reports
 
 TABLES = ("reading_messages", "meter_lines", "meter_files", "fanout_profiles", "lookup_keys", "events")
 
 PAIRS = {
-    "decode_readings_flagged": (topic_reports.decode_readings_flagged, reference_sql.DECODE_READINGS_FLAGGED_SQL),
-    "bad_message_quarantine": (topic_reports.bad_message_quarantine, reference_sql.BAD_MESSAGE_QUARANTINE_SQL),
-    "decode_error_summary": (topic_reports.decode_error_summary, reference_sql.DECODE_ERROR_SUMMARY_SQL),
-    "event_time": (topic_reports.event_time, reference_sql.EVENT_TIME_SQL),
-    "hour_label": (topic_reports.hour_labels, reference_sql.HOUR_LABEL_SQL),
-    "running_stats": (topic_reports.running_voltage_stats, reference_sql.RUNNING_STATS_SQL),
+    "decode_readings_flagged": (topic_reports.decode_readings_flagged, result_sql.DECODE_READINGS_FLAGGED_SQL),
+    "bad_message_quarantine": (topic_reports.bad_message_quarantine, result_sql.BAD_MESSAGE_QUARANTINE_SQL),
+    "decode_error_summary": (topic_reports.decode_error_summary, result_sql.DECODE_ERROR_SUMMARY_SQL),
+    "event_time": (topic_reports.event_time, result_sql.EVENT_TIME_SQL),
+    "hour_label": (topic_reports.hour_labels, result_sql.HOUR_LABEL_SQL),
+    "running_stats": (topic_reports.running_voltage_stats, result_sql.RUNNING_STATS_SQL),
     "running_stats_true_extremes": (
-        topic_reports.running_voltage_stats_true_extremes, reference_sql.RUNNING_STATS_TRUE_EXTREMES_SQL),
-    "render_results": (topic_reports.rendered_results, reference_sql.RENDER_RESULTS_SQL),
-    "household_stats": (topic_reports.household_voltage_stats, reference_sql.HOUSEHOLD_STATS_SQL),
+        topic_reports.running_voltage_stats_true_extremes, result_sql.RUNNING_STATS_TRUE_EXTREMES_SQL),
+    "render_results": (topic_reports.rendered_results, result_sql.RENDER_RESULTS_SQL),
+    "household_stats": (topic_reports.household_voltage_stats, result_sql.HOUSEHOLD_STATS_SQL),
     "household_stats_true_extremes": (
-        topic_reports.household_voltage_stats_true_extremes, reference_sql.HOUSEHOLD_STATS_TRUE_EXTREMES_SQL),
-    "lookup_households": (topic_reports.lookup_requests, reference_sql.LOOKUP_HOUSEHOLDS_SQL),
+        topic_reports.household_voltage_stats_true_extremes, result_sql.HOUSEHOLD_STATS_TRUE_EXTREMES_SQL),
+    "lookup_households": (topic_reports.lookup_requests, result_sql.LOOKUP_HOUSEHOLDS_SQL),
     "latest_result_per_household": (
-        topic_reports.latest_result_per_household, reference_sql.LATEST_RESULT_PER_HOUSEHOLD_SQL),
-    "meter_file_scan": (meter_loads.meter_file_scan, reference_sql.METER_FILE_SCAN_SQL),
-    "tag_household": (meter_loads.tag_household, reference_sql.TAG_HOUSEHOLD_SQL),
-    "meter_file_reject_report": (meter_loads.meter_file_reject_report, reference_sql.METER_FILE_REJECT_REPORT_SQL),
+        topic_reports.latest_result_per_household, result_sql.LATEST_RESULT_PER_HOUSEHOLD_SQL),
+    "meter_file_scan": (meter_loads.meter_file_scan, result_sql.METER_FILE_SCAN_SQL),
+    "tag_household": (meter_loads.tag_household, result_sql.TAG_HOUSEHOLD_SQL),
+    "meter_file_reject_report": (meter_loads.meter_file_reject_report, result_sql.METER_FILE_REJECT_REPORT_SQL),
     "meter_file_household_stats": (
-        meter_loads.meter_file_household_stats, reference_sql.METER_FILE_HOUSEHOLD_STATS_SQL),
-    "meter_file_running_stats": (meter_loads.meter_file_running_stats, reference_sql.METER_FILE_RUNNING_STATS_SQL),
-    "events_running_results": (events_readings.events_running_results, reference_sql.EVENTS_RUNNING_RESULTS_SQL),
-    "late_readings_kept": (topic_reports.late_readings_kept, reference_sql.LATE_READINGS_KEPT_SQL),
-    "render_lookups": (topic_reports.rendered_lookups, reference_sql.RENDER_LOOKUPS_SQL),
-    "lookup_single_household": (topic_reports.lookup_single_household, reference_sql.LOOKUP_SINGLE_HOUSEHOLD_SQL),
+        meter_loads.meter_file_household_stats, result_sql.METER_FILE_HOUSEHOLD_STATS_SQL),
+    "meter_file_running_stats": (meter_loads.meter_file_running_stats, result_sql.METER_FILE_RUNNING_STATS_SQL),
+    "events_running_results": (events_readings.events_running_results, result_sql.EVENTS_RUNNING_RESULTS_SQL),
+    "late_readings_kept": (topic_reports.late_readings_kept, result_sql.LATE_READINGS_KEPT_SQL),
+    "render_lookups": (topic_reports.rendered_lookups, result_sql.RENDER_LOOKUPS_SQL),
+    "lookup_single_household": (topic_reports.lookup_single_household, result_sql.LOOKUP_SINGLE_HOUSEHOLD_SQL),
 }
 
 # Streaming jobs, checked once on the smallest tables.
 STREAM_PAIRS = {
-    "state_snapshot": (stream_jobs.state_snapshot, reference_sql.STATE_SNAPSHOT_SQL),
-    "state_query_job": (stream_jobs.state_query_job, reference_sql.STATE_QUERY_JOB_SQL),
-    "result_stream_sink": (stream_jobs.result_stream_sink, reference_sql.RESULT_STREAM_SINK_SQL),
-    "reading_stream_source": (stream_jobs.reading_stream_source, reference_sql.READING_STREAM_SOURCE_SQL),
+    "state_snapshot": (stream_jobs.state_snapshot, result_sql.STATE_SNAPSHOT_SQL),
+    "state_query_job": (stream_jobs.state_query_job, result_sql.STATE_QUERY_JOB_SQL),
+    "result_stream_sink": (stream_jobs.result_stream_sink, result_sql.RESULT_STREAM_SINK_SQL),
+    "reading_stream_source": (stream_jobs.reading_stream_source, result_sql.READING_STREAM_SOURCE_SQL),
 }
 
 
@@ -78,7 +78,7 @@ def ducks(small_dir, odd_dir):
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_equals_reference_sql(spark, ducks, which, name):
+def test_job_equals_result_sql(spark, ducks, which, name):
     data_dir, con = ducks[which]
     job, sql = PAIRS[name]
     got = _rows(job(spark, data_dir).collect())
@@ -88,7 +88,7 @@ def test_job_equals_reference_sql(spark, ducks, which, name):
 
 
 @pytest.mark.parametrize("name", sorted(STREAM_PAIRS))
-def test_stream_job_equals_reference_sql(spark, ducks, name):
+def test_stream_job_equals_result_sql(spark, ducks, name):
     data_dir, con = ducks["small"]
     job, sql = STREAM_PAIRS[name]
     got = _rows(job(spark, data_dir).collect())
