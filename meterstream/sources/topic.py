@@ -126,9 +126,10 @@ def publish(
     spark = messages.sparkSession
     segment = segment or new_segment()
     start = _next_offsets(spark, destination, exclude=segment)
-    ordering = [*order, "key"] if order else ["key"]
-    w = Window.partitionBy("partition").orderBy(*ordering)
     staged = messages.withColumn("partition", topic_partition("key", partitions))
+    # Like a broker, each topic partition is one ordered log: its offsets are
+    # numbered in one task, so ``partitions`` sets the parallelism.
+    w = Window.partitionBy("partition").orderBy(*([*order, "key"] if order else ["key"]))
     numbered = staged.withColumn("_n", F.row_number().over(w) - 1)
     if start is not None:
         numbered = numbered.join(start, "partition", "left")

@@ -113,6 +113,20 @@ def test_publish_keeps_household_order(spark, tmp_path):
     assert all(r.partition == parts[r.key] for r in written)
     h1 = sorted((r.offset for r in written if r.key == b"h1"))
     assert len(h1) == 4 and len(set(h1)) == 4
+    by_partition = {}
+    for r in written:
+        by_partition.setdefault(r.partition, []).append(r.offset)
+    assert all(sorted(o) == list(range(len(o))) for o in by_partition.values())
+
+
+def test_publish_numbers_a_busy_partition_densely_in_order(spark, tmp_path):
+    rows = [(b"busy", f"{i}".encode(), i) for i in range(5000)] + [(b"quiet", b"x", i) for i in range(10)]
+    msgs = spark.createDataFrame(rows, "key binary, value binary, n int").repartition(7)
+    dest = str(tmp_path / "busy")
+    publish(msgs, dest, order=("n",), partitions=3)
+    written = read_messages(spark, dest).where("key = X'62757379'").orderBy("offset").collect()
+    assert [r.offset for r in written] == list(range(5000))
+    assert [int(r.value) for r in written] == list(range(5000))
 
 
 def test_read_meter_files_from_folder(spark, tmp_path):
