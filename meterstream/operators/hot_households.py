@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,3 +181,20 @@ def blocked_running_fold(
     )
     folded = joined.groupBy("_hh", "_block").applyInPandas(_block_fold(order, value, time), schema)
     return folded.withColumn(key, F.col("_hh")).drop("_hh", "_block")
+
+
+def number_within(df: DataFrame, group: str, order: Sequence[str], block: Column, name: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... per ``group`` value, following ``order``.
+
+    ``block`` must not decrease along ``order`` within a group. Rows are
+    numbered within each (group, block) in parallel and offset by the row
+    counts of the group's earlier blocks (a small table: one row per block),
+    so a busy group never sits in one task.
+    """
+    rows = df.withColumn("_nblock", block.cast("long"))
+    counts = rows.groupBy(group, "_nblock").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(group).orderBy("_nblock").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("_base", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    within = Window.partitionBy(group, "_nblock").orderBy(*order)
+    numbered = rows.withColumn("_i", F.row_number().over(within) - 1).join(starts, [group, "_nblock"])
+    return numbered.withColumn(name, (F.col("_base") + F.col("_i")).cast("long")).drop("_nblock", "_i", "_base")

@@ -17,7 +17,7 @@ from meterstream.functions.columns import evaluate_once
 from meterstream.functions.decoding import finite_decimal, parse_date_time, parse_decimal, voltage_text
 from meterstream.operators import households
 from meterstream.operators.households import FANNED_COLUMNS, encode_fanned, encode_readings
-from meterstream.operators.hot_households import hot_households
+from meterstream.operators.hot_households import BLOCK_ROWS, hot_households, number_within
 from meterstream.operators.statistics import household_stats, running_stats
 from meterstream.plans.tables import meter_files, meter_lines, table
 from meterstream.schemas import (
@@ -73,10 +73,13 @@ def publish_readings(spark: SparkSession, data_dir: str, destination: str | None
     """
     destination = destination or fresh_dir(spark, "reading-topic")
     messages = encode_readings(_tagged(spark, data_dir, keep=("household", "modified_at")))
-    publish(messages, destination, order=PUBLISH_ORDER)
+    publish(messages, destination, order=PUBLISH_ORDER, block=F.unix_micros(F.col("modified_at")))
     written = read_messages(spark, destination)
-    w = Window.partitionBy("key").orderBy("partition", "offset")
-    return written.select("key", "value", (F.row_number().over(w) - 1).cast("long").alias("seq"))
+    # A household's messages are numbered block by block of offsets, so a
+    # busy household is spread over many tasks.
+    block = F.col("partition") * F.lit(1_000_000_000_000) + F.floor(F.col("offset") / F.lit(BLOCK_ROWS))
+    numbered = number_within(written, "key", ("partition", "offset"), block, "seq")
+    return numbered.select("key", "value", "seq")
 
 
 def reject_reason() -> F.Column:
@@ -142,7 +145,13 @@ def meter_file_load_job(spark: SparkSession, data_dir: str, destination: str | N
     profiles = table(spark, data_dir, "fanout_profiles")
     fanned = households.fan_out_households(tagged, profiles, seed, keep=MEASURES + ("modified_at",))
     messages = encode_fanned(fanned, keep=("modified_at",))
-    publish(messages, destination, order=PUBLISH_ORDER, header_columns=("file_path", "line_no", "copy"))
+    publish(
+        messages,
+        destination,
+        order=PUBLISH_ORDER,
+        header_columns=("file_path", "line_no", "copy"),
+        block=F.unix_micros(F.col("modified_at")),
+    )
     return read_back_loaded(spark, destination)
 
 

@@ -99,6 +99,7 @@ def publish(
     options: dict[str, str] | None = None,
     header_columns: tuple[str, ...] = (),
     segment: str | None = None,
+    block: F.Column | None = None,
 ) -> None:
     """Append keyed messages (``key, value``) to a topic.
 
@@ -110,7 +111,11 @@ def publish(
     failed publish leaves nothing behind. ``header_columns`` travel with each
     message as headers (for example the file and line a reading came from).
     ``segment`` names the segment to write (a fresh one by default); writing
-    a segment id again replaces it with the same offsets.
+    a segment id again replaces it with the same offsets. ``block``, a value
+    that does not decrease along ``order`` (such as a file's modification
+    time), lets a busy partition be numbered block by block in parallel;
+    without it each partition is numbered in one task, as a broker appends
+    one log per partition.
     """
     opts = dict(options or {})
     if header_columns:
@@ -127,10 +132,14 @@ def publish(
     segment = segment or new_segment()
     start = _next_offsets(spark, destination, exclude=segment)
     staged = messages.withColumn("partition", topic_partition("key", partitions))
-    # Like a broker, each topic partition is one ordered log: its offsets are
-    # numbered in one task, so ``partitions`` sets the parallelism.
-    w = Window.partitionBy("partition").orderBy(*([*order, "key"] if order else ["key"]))
-    numbered = staged.withColumn("_n", F.row_number().over(w) - 1)
+    ordering = [*order, "key"] if order else ["key"]
+    if block is not None:
+        from meterstream.operators.hot_households import number_within
+
+        numbered = number_within(staged, "partition", ordering, block, "_n")
+    else:
+        w = Window.partitionBy("partition").orderBy(*ordering)
+        numbered = staged.withColumn("_n", F.row_number().over(w) - 1)
     if start is not None:
         numbered = numbered.join(start, "partition", "left")
         offset = F.col("_n") + F.coalesce(F.col("_next"), F.lit(0))

@@ -122,11 +122,12 @@ def test_publish_keeps_household_order(spark, tmp_path):
 def test_publish_numbers_a_busy_partition_densely_in_order(spark, tmp_path):
     rows = [(b"busy", f"{i}".encode(), i) for i in range(5000)] + [(b"quiet", b"x", i) for i in range(10)]
     msgs = spark.createDataFrame(rows, "key binary, value binary, n int").repartition(7)
-    dest = str(tmp_path / "busy")
-    publish(msgs, dest, order=("n",), partitions=3)
-    written = read_messages(spark, dest).where("key = X'62757379'").orderBy("offset").collect()
-    assert [r.offset for r in written] == list(range(5000))
-    assert [int(r.value) for r in written] == list(range(5000))
+    for name, block in [("busy", None), ("busy-blocked", F.floor(F.col("n") / F.lit(64)))]:
+        dest = str(tmp_path / name)
+        publish(msgs, dest, order=("n",), partitions=3, block=block)
+        written = read_messages(spark, dest).where("key = X'62757379'").orderBy("offset").collect()
+        assert [r.offset for r in written] == list(range(5000))
+        assert [int(r.value) for r in written] == list(range(5000))
 
 
 def test_read_meter_files_from_folder(spark, tmp_path):
