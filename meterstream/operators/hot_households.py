@@ -67,12 +67,12 @@ def hot_households(
     is collected to route rows.
     """
     limit = min(max_keys, int(1 / min_share) + 1)
-    total = sample.count()
-    if total == 0:
-        return []
-    floor = max(min_share * total, min_rows * fraction)
-    counts = sample.groupBy(key).count().where(F.col("count") >= F.lit(floor))
-    return [r[key] for r in counts.orderBy(F.desc("count")).limit(limit).collect()]
+    counts = sample.groupBy(key).count()
+    # The sample's size as a scalar subquery of the same query.
+    total = counts.select(F.sum("count")).scalar()
+    floor = F.greatest(F.lit(min_share) * total, F.lit(float(min_rows * fraction)))
+    hot = counts.withColumn("_floor", floor).where(F.col("count") >= F.col("_floor"))
+    return [r[key] for r in hot.orderBy(F.desc("count")).limit(limit).collect()]
 
 
 def _carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
