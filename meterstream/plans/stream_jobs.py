@@ -25,7 +25,13 @@ from meterstream.plans.tables import table, topic_dump
 from meterstream.schemas import RUNNING_COLUMNS, STATS_COLUMNS
 from meterstream.session import fresh_dir
 from meterstream.sources.topic import append_messages, read_messages
-from meterstream.streaming.monitoring import MonitoringJob, read_quarantine, read_results, start_monitoring
+from meterstream.streaming.monitoring import (
+    MonitoringJob,
+    read_quarantine,
+    read_results,
+    start_monitoring,
+    start_with_partitions,
+)
 from meterstream.streaming.state import committed_batches, read_state
 
 # Broker time at which the restart scenario stops the job.
@@ -39,6 +45,11 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new checkpoint: twice the cores the session has."""
+    return max(2 * spark.sparkContext.defaultParallelism, 1)
+
+
 def arrival_cuts(dump: DataFrame, slices: int) -> list:
     """Broker times splitting the dump into about equal arrival slices."""
     if slices <= 1:
@@ -82,6 +93,7 @@ def monitor_dump(spark: SparkSession, data_dir: str, slices: int = 3, cuts: list
         results=f"{base}/results",
         quarantine=f"{base}/quarantine",
         checkpoint=f"{base}/checkpoint",
+        state_partitions=state_partitions(spark),
     )
     dump = topic_dump(spark, data_dir)
     parts = arrival_slices(dump, arrival_cuts(dump, slices) if cuts is None else cuts)
@@ -196,15 +208,14 @@ def household_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in arrival_slices(dump, arrival_cuts(dump, 3)):
         append_messages(part, topic)
         readings = decode_readings(read_messages(spark, topic, streaming=True), on_error="drop")
-        query = (
+        writer = (
             summarize(readings)
             .writeStream.outputMode("update")
             .foreachBatch(merge)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
-            .start()
         )
-        run_to_end(query)
+        run_to_end(start_with_partitions(spark, writer, state_partitions(spark)))
     return stats.stats().select(*STATS_COLUMNS)
 
 

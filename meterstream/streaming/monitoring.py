@@ -55,7 +55,10 @@ class MonitoringJob:
     ``topic`` is the reading topic (a folder, or a Kafka topic with
     ``source_format="kafka"``); ``results`` and ``quarantine`` are folders
     (or, with ``sink_format="kafka"``, topics); ``checkpoint`` holds consumed
-    offsets and the per-household state.
+    offsets and the per-household state. ``state_partitions`` fixes the
+    number of state partitions when the checkpoint is new (a checkpoint keeps
+    the number it was started with); by default the session's shuffle
+    partition count is used.
     """
 
     topic: str
@@ -68,6 +71,7 @@ class MonitoringJob:
     sink_options: tuple[tuple[str, str], ...] = ()
     watermark_delay: str = "10 seconds"
     zero_seed: bool = True
+    state_partitions: int | None = None
 
 
 def monitoring_stream(messages: DataFrame, watermark_delay: str = "10 seconds", zero_seed: bool = True) -> DataFrame:
@@ -153,7 +157,25 @@ def start_monitoring(spark: SparkSession, job: MonitoringJob, available_now: boo
     out = monitoring_stream(messages, job.watermark_delay, job.zero_seed)
     writer = out.writeStream.foreachBatch(_write_batch(job)).option("checkpointLocation", job.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_partitions(spark, writer, job.state_partitions)
+
+
+def start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a stream whose stateful shuffles use ``partitions`` partitions.
+
+    A streaming query copies the session's settings when it starts, so the
+    setting is changed only around ``start`` and the caller's session is left
+    as it was.
+    """
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_results(spark: SparkSession, results: str) -> DataFrame:
