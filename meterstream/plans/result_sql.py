@@ -316,3 +316,23 @@ SELECT 'household_1' AS key, s.household IS NOT NULL AS found,
   s.average_voltage, s.minimum_voltage, s.maximum_voltage
 FROM (SELECT 1) one LEFT JOIN stats s ON s.household = 'household_1'
 """
+
+_JSON_FIELDS = ", ".join(
+    [f"CASE WHEN {n} IS NOT NULL THEN '\"{n}\":' || to_json({n})::VARCHAR END" for n in METER_FIELDS]
+    + ["'\"household\":' || to_json(household)::VARCHAR"]
+)
+
+# Keyed messages of every assigned meter line: null fields left out, household last.
+ENCODE_READINGS_SQL = f"""
+WITH tagged AS ({TAG_HOUSEHOLD_SQL})
+SELECT file_path, line_no, encode(household) AS key, encode('{{' || concat_ws(',', {_JSON_FIELDS}) || '}}') AS value
+FROM tagged WHERE household IS NOT NULL
+"""
+
+PUBLISH_READINGS_SQL = f"""
+WITH tagged AS ({TAG_HOUSEHOLD_SQL}),
+listed AS (SELECT t.*, f.modified_at FROM tagged t JOIN meter_files f ON t.file_path = f.file_path)
+SELECT encode(household) AS key, encode('{{' || concat_ws(',', {_JSON_FIELDS}) || '}}') AS value,
+  row_number() OVER (PARTITION BY household ORDER BY modified_at, file_path, line_no) - 1 AS seq
+FROM listed WHERE household IS NOT NULL
+"""
