@@ -336,3 +336,15 @@ SELECT encode(household) AS key, encode('{{' || concat_ws(',', {_JSON_FIELDS}) |
   row_number() OVER (PARTITION BY household ORDER BY modified_at, file_path, line_no) - 1 AS seq
 FROM listed WHERE household IS NOT NULL
 """
+
+_READING_COLUMNS = ", ".join(
+    ['r."partition"', 'r."offset"', "r.household", "r.date", "r.time", *[f"r.{m}" for m in MEASURES], "r.event_time", "r.seq"]
+)
+
+# Readings of each topic partition up to its first invalid message.
+DECODE_READINGS_SQL = DECODED_MESSAGES_SQL + f"""
+, stops AS (SELECT "partition", min("offset") AS stop FROM readings WHERE error IS NOT NULL GROUP BY "partition")
+SELECT {_READING_COLUMNS}
+FROM readings r LEFT JOIN stops s ON r."partition" = s."partition"
+WHERE s.stop IS NULL OR r."offset" < s.stop
+"""

@@ -37,6 +37,7 @@ PAIRS = {
     "events_running_results": (events_readings.events_running_results, result_sql.EVENTS_RUNNING_RESULTS_SQL),
     "late_readings_kept": (topic_reports.late_readings_kept, result_sql.LATE_READINGS_KEPT_SQL),
     "encode_readings": (meter_loads.encode_meter_readings, result_sql.ENCODE_READINGS_SQL),
+    "decode_readings": (topic_reports.decode_readings_until_stop, result_sql.DECODE_READINGS_SQL),
     "publish_readings": (meter_loads.publish_readings, result_sql.PUBLISH_READINGS_SQL),
     "render_lookups": (topic_reports.rendered_lookups, result_sql.RENDER_LOOKUPS_SQL),
     "lookup_single_household": (topic_reports.lookup_single_household, result_sql.LOOKUP_SINGLE_HOUSEHOLD_SQL),
