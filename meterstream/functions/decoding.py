@@ -31,10 +31,24 @@ from meterstream.schemas import (
     UNKNOWN_FIELD,
 )
 
-# Field name -> text of its value; null when the value is not a JSON object.
+# Field name -> text of its value, for each object of a JSON array.
 # A bare JSON number comes back as the shortest text of its double, so it
 # parses back to exactly the same double; a quoted number keeps its text.
-_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+_TEXT_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+
+# Closes the array that a message is parsed in, to show that all of it was read.
+_END_KEY = "end of message"
+
+
+def json_fields(text: Column) -> Column:
+    """The fields of a text that is one JSON object and nothing else, or null.
+
+    Spark's parser stops behind the first complete value and so accepts any
+    text after it. As the first of two elements of an array, the text must end
+    where its object does.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"' + _END_KEY + '":""}]')), _TEXT_MAPS, {"allowSingleQuotes": "false"})
+    return F.when((F.size(parsed) == 2) & F.map_contains_key(parsed[1], _END_KEY), parsed[0])
 
 
 def parse_decimal(text: Column) -> Column:
@@ -83,7 +97,7 @@ def decode_readings(messages: DataFrame, on_error: str = "fail") -> DataFrame:
         raise ValueError(f"on_error must be 'fail', 'flag' or 'drop', not {on_error!r}")
     text = F.col("value").cast("string")
     # Each JSON text is parsed once, in a projection of its own.
-    parsed = messages.withColumn("_fields", F.from_json(text, _TEXT_MAP))
+    parsed = messages.withColumn("_fields", json_fields(text))
     f = F.col("_fields")
 
     allowed = F.array(*[F.lit(x) for x in MESSAGE_FIELDS])
@@ -188,4 +202,4 @@ def finite_decimal(text: Column) -> Column:
 
 def voltage_text(value: Column) -> Column:
     """The voltage field of a message value as text (a bare number as its shortest text)."""
-    return F.from_json(value.cast("string"), _TEXT_MAP)["voltage"]
+    return json_fields(value.cast("string"))["voltage"]

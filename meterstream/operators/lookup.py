@@ -12,11 +12,11 @@ def lookup_households(stats: DataFrame, requests: DataFrame, key: str = "key") -
     """Join lookup requests to per-household statistics.
 
     ``stats`` has ``household, average_voltage, minimum_voltage,
-    maximum_voltage`` (one row per household, extremes already seeded as
-    wanted); ``requests`` has a ``key`` column and any others, which pass
+    maximum_voltage`` and perhaps ``reading_count`` (one row per household,
+    extremes already seeded as wanted); ``requests`` has a ``key`` column and any others, which pass
     through. Keys match a household exactly: case, white space and Unicode
     form all matter. Null and empty keys miss. Every request gives one row,
-    with ``found`` and, on a hit, the three statistics; on a miss they are
+    with ``found`` and, on a hit, the statistics; on a miss they are
     null. Repeated keys are answered each time.
 
     A left join on the key: Spark broadcasts the statistics when they are
@@ -28,6 +28,7 @@ def lookup_households(stats: DataFrame, requests: DataFrame, key: str = "key") -
         "average_voltage",
         "minimum_voltage",
         "maximum_voltage",
+        *[c for c in ("reading_count",) if c in stats.columns],
     )
     cond = (requests[key] == answers["_household"]) & (requests[key] != F.lit(""))
     joined = requests.join(answers, cond, "left")

@@ -23,7 +23,7 @@ from meterstream.operators.lookup import ANSWER_COLUMNS, lookup_households
 from meterstream.operators.stats_table import StatsTable, summarize
 from meterstream.plans.tables import table, topic_dump
 from meterstream.schemas import RUNNING_COLUMNS, STATS_COLUMNS
-from meterstream.session import fresh_dir
+from meterstream.session import fresh_dir, use_utc
 from meterstream.sources.topic import append_messages, read_messages
 from meterstream.streaming.monitoring import (
     MonitoringJob,
@@ -111,6 +111,7 @@ def voltage_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voltage_monitoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results of a job stopped at a broker time and restarted from its checkpoint."""
+    use_utc(spark)
     cut = spark.sql(f"select unix_micros(timestamp'{RESTART_AT}') as t").first().t
     replay = monitor_dump(spark, data_dir, cuts=[cut])
     return read_results(spark, replay.job.results).select("partition", "offset", "result")
@@ -160,11 +161,47 @@ def lookup_households_as_of_batch(spark: SparkSession, data_dir: str, batch_id:
     return lookup_households(stats, requests).select("request_id", *ANSWER_COLUMNS)
 
 
-def state_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every lookup request from the monitoring job's checkpointed state."""
-    replay = monitor_dump(spark, data_dir)
+def answers_while_running(spark: SparkSession, data_dir: str, cuts: list) -> list[DataFrame]:
+    """Answers to every lookup request, read from the state of one running stream.
+
+    The topic dump arrives in slices, cut at broker times. After each slice has
+    been consumed and committed, the requests are answered from the state and
+    the answers stored, while the stream stays active.
+    """
+    base = fresh_dir(spark, "live")
+    job = MonitoringJob(f"{base}/topic", f"{base}/results", f"{base}/quarantine", f"{base}/checkpoint", state_partitions=state_partitions(spark))
     requests = table(spark, data_dir, "lookup_keys").select("request_id", "key")
-    answers = lookup_households(read_state(spark, replay.job.checkpoint), requests)
+    query, answers = None, []
+    try:
+        for number, part in enumerate(arrival_slices(topic_dump(spark, data_dir), cuts), 1):
+            append_messages(part, job.topic)
+            query = query or start_monitoring(spark, job, available_now=False)
+            query.processAllAvailable()
+            answered = lookup_households(read_state(spark, job.checkpoint), requests)
+            answered.write.parquet(f"{base}/answers/{number}")
+            if not query.isActive:
+                raise RuntimeError("the stream ended before its state was read")
+            answers.append(spark.read.parquet(f"{base}/answers/{number}"))
+    finally:
+        if query is not None:
+            query.stop()
+    return answers
+
+
+def lookup_households_while_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lookup request answered twice by one running stream: when it has consumed all messages before a broker time, and all there are."""
+    use_utc(spark)
+    cut = spark.sql(f"select unix_micros(timestamp'{RESTART_AT}') as t").first().t
+    first, second = (
+        answers.select("request_id", F.lit(number).alias("read"), "key", "found", "reading_count", "average_voltage", "minimum_voltage", "maximum_voltage")
+        for number, answers in enumerate(answers_while_running(spark, data_dir, [cut]), 1)
+    )
+    return first.union(second)
+
+
+def state_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every lookup request from the state of the monitoring job while it runs."""
+    (answers,) = answers_while_running(spark, data_dir, [])
     return render_lookups(answers).select("request_id", "found", "answer")
 
 
@@ -207,7 +244,8 @@ def household_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     for part in arrival_slices(dump, arrival_cuts(dump, 3)):
         append_messages(part, topic)
-        readings = decode_readings(read_messages(spark, topic, streaming=True), on_error="drop")
+        # A message that the topic delivers again has the offset of the first; it is not counted twice.
+        readings = decode_readings(read_messages(spark, topic, streaming=True), on_error="drop").dropDuplicates(["partition", "offset"])
         writer = (
             summarize(readings)
             .writeStream.outputMode("update")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterstream.functions.decoding import decode_readings, decode_until_invalid, distinct_messages
 from meterstream.functions.rendering import render_lookups, render_results
-from meterstream.functions.times import hour_label, with_event_time_ms
+from meterstream.functions.times import hour_label, with_event_time_ms, with_watermark
 from meterstream.operators.hot_households import BLOCK_ROWS, hot_households
 from meterstream.operators.lookup import ANSWER_COLUMNS, lookup_household, lookup_households
 from meterstream.operators.statistics import (
@@ -28,6 +28,7 @@ from meterstream.operators.statistics import (
 )
 from meterstream.plans.tables import table, topic_dump
 from meterstream.schemas import READING_COLUMNS, RUNNING_COLUMNS, STATS_COLUMNS
+from meterstream.session import fresh_dir
 
 MESSAGE_KEY = ("partition", "offset")
 
@@ -42,36 +43,29 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_readings(topic_dump(spark, data_dir), on_error="drop")
 
 
-def distinct_valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings, one per distinct message."""
-    return decode_readings(distinct_messages(topic_dump(spark, data_dir)), on_error="drop")
-
-
 def decode_readings_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message as a typed reading plus its validation outcome."""
     return flagged_messages(spark, data_dir).select(*READING_COLUMNS, "error")
 
 
-def decode_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct message as a typed reading; the job fails at the first invalid one."""
-    return decode_readings(distinct_messages(topic_dump(spark, data_dir)), on_error="fail").select(*READING_COLUMNS)
-
-
 def decode_readings_until_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings decoded before each topic partition's first invalid message."""
     return decode_until_invalid(distinct_messages(topic_dump(spark, data_dir)))
 
 
 def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid messages set aside with their error kind, raw value and key text."""
-    rejected = flagged_messages(spark, data_dir).where(F.col("error").isNotNull())
-    return rejected.select(
-        "partition",
-        "offset",
-        "error",
-        F.col("value").cast("string").alias("raw_value"),
-        F.col("key").cast("string").alias("key"),
-    )
+    """Invalid messages, written to a quarantine table with their error kind, raw value and key text, and read back."""
+    decoded = decode_readings(topic_dump(spark, data_dir), on_error="flag")
+    rejected = distinct_messages(decoded.where(F.col("error").isNotNull()).select("partition", "offset", "error", "value", "key"))
+    texts = [F.col("value").cast("string").alias("raw_value"), F.col("key").cast("string").alias("key")]
+    return _stored(rejected.select("partition", "offset", "error", *texts), "quarantine")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new table in the shared folder, and read back."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +79,13 @@ def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of each valid distinct message, also as epoch milliseconds."""
-    readings = with_event_time_ms(distinct_valid_readings(spark, data_dir))
+    readings = with_event_time_ms(distinct_readings(spark, data_dir, "event_time"))
     return readings.select("partition", "offset", "event_time", "event_time_ms")
 
 
 def hour_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour label of each valid distinct message."""
-    readings = distinct_valid_readings(spark, data_dir)
+    readings = distinct_readings(spark, data_dir, "event_time")
     return readings.select("partition", "offset", hour_label(F.col("event_time")).alias("hour"))
 
 
@@ -139,8 +133,9 @@ def rendered_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole monitoring output recomputed in one batch over the dump."""
-    return rendered_results(spark, data_dir)
+    """The whole monitoring output recomputed in one batch: the quarantine and the results are written, and the results read back."""
+    bad_message_quarantine(spark, data_dir)
+    return _stored(rendered_results(spark, data_dir), "results")
 
 
 def distinct_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -170,7 +165,7 @@ def household_voltage_stats_true_extremes(spark: SparkSession, data_dir: str) ->
 
 def late_readings_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running results of readings more than 10 seconds behind their household's watermark."""
-    readings = distinct_readings(spark, data_dir, "household", "voltage", "event_time")
+    readings = with_watermark(distinct_readings(spark, data_dir, "household", "voltage", "event_time"))
     late = late_readings(
         readings,
         hot=hot_topic_households(spark, data_dir),

@@ -32,11 +32,11 @@ HOUR_PATTERN = "yyyy-MM-dd HH:00:00"
 
 # Day and month of one or two digits, a four-digit year, an hour of one or two
 # digits, then two-digit minutes and seconds.
-DATE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+DATE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 # A decimal number as text: optional sign, digits with an optional fraction,
 # optional exponent.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Topic names used by the loader and the monitoring job.
 READING_TOPIC = "household_power_consumption"

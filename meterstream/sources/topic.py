@@ -162,7 +162,9 @@ def _write_segment(out: DataFrame, destination: str, segment: str, format: str,
     """Write one segment and record its next free offset per partition."""
     spark = out.sparkSession
     path = f"{destination}/segment={segment}"
-    out.write.mode("overwrite").format(format).options(**opts).save(path)
+    # All of a topic partition's new messages go into one file, so a stream that
+    # takes a few files at a time still meets each household's in order.
+    out.repartition("partition").sortWithinPartitions("partition", "offset").write.mode("overwrite").format(format).options(**opts).save(path)
     written = spark.read.format(format).load(path)
     summary = written.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
     summary.coalesce(1).write.mode("overwrite").parquet(f"{destination}/_offsets/segment={segment}")

@@ -26,7 +26,7 @@ from meterstream.functions.decoding import decode_readings
 from meterstream.functions.rendering import render_results
 from meterstream.functions.times import hour_label, with_watermark
 from meterstream.operators.statistics import seeded_max, seeded_min
-from meterstream.sources.topic import read_messages
+from meterstream.sources.topic import headers, read_messages
 from meterstream.streaming.running_state import running_fold
 
 RESULT = "result"
@@ -89,13 +89,13 @@ def monitoring_stream(messages: DataFrame, watermark_delay: str = "10 seconds",
             "partition",
             "offset",
             "household",
-            hour_label(F.col("event_time")).alias("hour"),
+            hour_label(F.timestamp_seconds("event_second")).alias("hour"),
             (F.col("voltage_sum") / F.col("reading_count")).alias("average_voltage"),
             seeded_min(F.col("voltage_min"), zero_seed).alias("minimum_voltage"),
             seeded_max(F.col("voltage_max"), zero_seed).alias("maximum_voltage"),
             "error",
-            "raw_value",
-            "key",
+            F.col("raw_value").cast("string").alias("raw_value"),
+            F.col("key").cast("string").alias("key"),
         )
     )
     return rows.select(
@@ -136,7 +136,9 @@ def _write_batch(job: MonitoringJob):
                     **{**opts, "topic": job.results}
                 ).save()
                 rejected.select(
-                    F.col("key").cast("binary").alias("key"), F.col("raw_value").alias("value")
+                    F.col("key").cast("binary").alias("key"),
+                    F.col("raw_value").alias("value"),
+                    headers(("error", "partition", "offset")).alias("headers"),
                 ).write.format("kafka").options(**{**opts, "topic": job.quarantine}).save()
                 return
             results.write.mode("overwrite").format(job.sink_format).save(f"{job.results}/batch={batch_id}")

@@ -31,7 +31,7 @@ def read_raw_state(spark: SparkSession, checkpoint: str, batch_id: int | None =
     if batch_id is not None:
         reader = reader.option("batchId", str(batch_id))
     raw = reader.load(checkpoint)
-    return raw.select(F.col("key.household").alias("household"), "value.groupState.*")
+    return raw.where("key.rejected_in is null").select(F.col("key.household").alias("household"), "value.groupState.*")
 
 
 def read_state(

@@ -166,3 +166,69 @@ def test_stream_source_delivers_each_message_once(spark, small_dir):
     assert consumed.count() == dump.select("partition", "offset").distinct().count()
     assert dict(consumed.dtypes)["timestamp"] == "timestamp"
     assert consumed.where(F.col("timestamp") < F.lit(dt.datetime(2000, 1, 1))).count() == 0
+
+
+def _run_in_parts(spark, frames, **options):
+    job = _job(spark)
+    job = MonitoringJob(job.topic, job.results, job.quarantine, job.checkpoint, source_options=tuple(options.items()))
+    for frame in frames:
+        append_messages(frame, job.topic)
+        stream_jobs.run_to_end(start_monitoring(spark, job))
+    return job
+
+
+def test_many_small_micro_batches_lose_nothing(spark, small_dir):
+    dump = topic_reports.topic_dump(spark, small_dir)
+    job = _run_in_parts(spark, [dump], maxFilesPerTrigger="1")
+    got = {(r.partition, r.offset): r.average_voltage for r in read_results(spark, job.results).collect()}
+    want = {(r.partition, r.offset): r.average_voltage for r in topic_reports.running_voltage_stats(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_household_that_changes_partition_loses_nothing(spark):
+    before = topic_frame(spark, [message(voltage="230")] * 3, partition=7)
+    after = topic_frame(spark, [message(voltage="240")] * 4, partition=3)
+    job = _run_in_parts(spark, [before, after])
+    assert read_results(spark, job.results).count() == 7
+    assert [r.reading_count for r in read_state(spark, job.checkpoint).collect()] == [7]
+
+
+def test_stream_judges_messages_like_the_batch(spark):
+    """Made-up messages that are valid in odd ways or broken in ways a parser may miss."""
+    good = message()
+    values = [
+        message(date="1/1/2300"),
+        good.encode()[:-5] + "é".encode()[:1],
+        good.replace('"', "'"),
+        good + " and more",
+        good + "] " + good,
+        good + good,
+        message(voltage="240.0\n"),
+        good,
+    ]
+    frame = topic_frame(spark, values)
+    job = _run_in_parts(spark, [frame, frame.where("offset < 6")])
+    rejected = {r.offset: r.error for r in read_quarantine(spark, job.quarantine).collect()}
+    assert read_quarantine(spark, job.quarantine).count() == len(rejected)
+    assert rejected == {1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: "malformed_json", 5: "malformed_json", 6: "bad_number"}
+    flagged = decode_readings(frame, on_error="flag").where("error is not null").collect()
+    assert {r.offset: r.error for r in flagged} == rejected
+    assert sorted(r.offset for r in read_results(spark, job.results).collect()) == [0, 7]
+
+
+def test_lookups_answered_while_the_stream_runs(spark, small_dir):
+    answers = stream_jobs.lookup_households_while_running(spark, small_dir).collect()
+    last = {r.request_id: r for r in answers if r.read == 2}
+    want = {r.request_id: (r.found, r.minimum_voltage, r.maximum_voltage) for r in topic_reports.lookup_requests(spark, small_dir).collect()}
+    assert {k: (r.found, r.minimum_voltage, r.maximum_voltage) for k, r in last.items()} == want
+    first = {r.request_id: r.reading_count or 0 for r in answers if r.read == 1}
+    assert first.keys() == last.keys() and sum(first.values()) < sum(r.reading_count or 0 for r in last.values())
+
+
+def test_more_than_a_thousand_profiles(spark):
+    from meterstream.operators.households import fan_out_households
+
+    tagged = spark.createDataFrame([("f", 2, "h", "1/1/2025", "0:00:00", "230.0")], "file_path string, line_no long, household string, date string, time string, voltage string")
+    profiles = spark.range(1500).selectExpr("concat('copy_', id) as household", "1d as offset_low", "2d as offset_high")
+    rows = fan_out_households(tagged, profiles).collect()
+    assert len(rows) == 1501 and all(231 <= r.voltage <= 232 for r in rows if r.copy)
