@@ -10,6 +10,8 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from meterstream.llm.text_arrays import hash_spans
 
@@ -128,12 +130,13 @@ def _byte_letters() -> list[str]:
 
 @cache
 def _character_classes() -> np.ndarray:
-    """Letter, number, white space or other, for every code point."""
+    """Letter, number, white space or other, for every code point, as the tokenizers library sees it."""
     classes = np.full(0x110000, _OTHER, dtype=np.uint8)
-    everything = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    blocks = ["".join(map(chr, range(a, a + 2048))) for a in range(0, 0x110000, 2048) if a != 0xD800]
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(pattern, everything):
-            classes[ord(run[0][0]) : ord(run[0][-1]) + 1] = kind
+        split = Split(Regex(pattern), "removed", invert=True)
+        for run, _ in (run for block in blocks for run in split.pre_tokenize_str(block)):
+            classes[ord(run[0]) : ord(run[-1]) + 1] = kind
     return classes
 
 

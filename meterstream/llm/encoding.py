@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from meterstream.llm.bpe import BytePairs, Encoder
 from meterstream.llm.lexicon import Lexicon, compile_lexicon
-from meterstream.llm.tables import table
+from meterstream.llm.tables import table, written
 from meterstream.llm.text_arrays import slices
 
 #: Words in the lexicon, and letters that each may have; all others are merged when they occur.
@@ -22,10 +22,22 @@ LEXICON_WORDS, LEXICON_LETTERS = 60_000, 40
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent words of letters in all of ``docs``, lower-cased; of equally frequent ones, the first by name."""
+    """The most frequent words of letters in all of ``docs``, lower-cased: ``most`` of them or fewer.
+
+    Words are ranked in levels, eight for each doubling of their count, and
+    whole levels are taken from the top while they fit. So only sizes of levels
+    and the words themselves reach Spark's driver.
+    """
     words = docs.select(F.explode(F.split(F.lower(F.col(text_col).cast("string")), r"[^\p{L}]+")).alias("word"))
-    counted = words.where(f"word != '' and char_length(word) <= {LEXICON_LETTERS}").groupBy("word").count()
-    return [r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(most).collect()]
+    counted = words.where(f"word != '' and char_length(word) <= {LEXICON_LETTERS}").groupBy("word").agg(F.count("*").alias("n"))
+    levels = written(counted.select("word", F.floor(F.log2("n") * 8).alias("level")), "word-levels")
+    least, taken = None, 0
+    for level, n in sorted(levels.groupBy("level").count().collect(), reverse=True):
+        taken += n
+        if taken > most:
+            break
+        least = level
+    return [] if least is None else [r["word"] for r in levels.where(F.col("level") >= least).select("word").collect()]
 
 
 def encoded_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -34,8 +34,9 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     factor = np.uint64(0x9E3779B97F4A7C15)
     shingles = np.zeros(len(hashes), dtype=np.uint64)
     for k in range(words):
-        shingles[: len(hashes) - k] *= factor
-        shingles[: len(hashes) - k] += hashes[k:]
+        whole = max(0, len(hashes) - k)
+        shingles[:whole] *= factor
+        shingles[:whole] += hashes[k:]
     shingles = mixed(shingles)
     ends = np.cumsum(counts)
     sets = []
