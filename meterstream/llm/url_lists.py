@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from meterstream.llm.tables import written
+
 
 def url_host(url: Column) -> Column:
     """The lower-case host name of a URL, without user, port and final dots; null where there is none."""
@@ -41,8 +43,8 @@ def judged_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     Entries are first carried over to the hosts that occur. Each host then has
     a time line of segments that do not overlap, so a capture meets one segment
-    at most, and the join needs nothing behind it: Spark may split the captures
-    of a host that is very common.
+    at most. The time lines are stored before the join, which has an exchange on
+    either side then, so Spark may split the captures of a very common host.
     """
     captures = captures.drop("listed_domain", "action", "host").withColumn("host", url_host(F.col("url")))
     labels = F.split("host", r"\.")
@@ -58,6 +60,7 @@ def judged_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     most_specific = F.max(F.struct(F.length("entry.domain").alias("length"), F.col("entry.domain"), F.col("entry.action"))).alias("best")
     time_line = one.join(entry, covered).groupBy("one.host", "one.since", "one.until").agg(most_specific)
     time_line = time_line.select(F.col("host").alias("_host"), F.col("since").alias("_since"), F.col("until").alias("_until"), F.col("best.domain").alias("listed_domain"), F.col("best.action").alias("action"))
+    time_line = written(time_line, "time-lines")
 
     when = (F.col("host") == F.col("_host")) & (F.col("_since") <= F.col("fetched_at")) & (F.col("_until").isNull() | (F.col("fetched_at") < F.col("_until")))
     return captures.join(time_line, when, "left").drop("_host", "_since", "_until")
