@@ -87,6 +87,7 @@ class BytePairs:
         self.merged = merged
         keys, first = np.unique(left << 20 | right, return_index=True)
         self.ranks = HashTable(keys, first)
+        self.known: dict[int, bytes] = {}
 
     def encode(self, words: list[bytes]) -> list[np.ndarray]:
         """The ids of each word; words are never empty.
@@ -217,8 +218,9 @@ def lower_composed(text: str) -> str:
 class Encoder:
     """Texts to the ids of a byte-pair tokenizer, as little-endian 32-bit numbers.
 
-    A ``lexicon`` answers for the words it holds; all others are merged. Merged
-    words are remembered until there are ``MOST_KNOWN``.
+    A ``lexicon`` answers for the words it holds; all others are merged. The
+    first ``MOST_KNOWN`` merged words are remembered with ``pairs``, which a
+    Python worker keeps from one task to the next.
     """
 
     MOST_KNOWN = 300_000
@@ -226,7 +228,6 @@ class Encoder:
     def __init__(self, pairs: BytePairs, lexicon: Lexicon | None = None):
         self.pairs, self.lexicon = pairs, lexicon
         self.special = regex.compile("(" + "|".join(map(regex.escape, pairs.special)) + ")") if pairs.special else None
-        self.known: dict[int, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Special tokens in a text get their own ids, as in the tokenizers library."""
@@ -251,15 +252,15 @@ class Encoder:
     def _ids(self, words: Words) -> list[bytes]:
         ids = self.lexicon.find(words) if self.lexicon else [None] * len(words.hashes)
         hashes = words.hashes.tolist()
-        unseen = []
+        known, unseen = self.pairs.known, []
         for k, found in enumerate(ids):
             if found is None:
-                ids[k] = self.known.get(hashes[k])
+                ids[k] = known.get(hashes[k])
                 if ids[k] is None:
                     unseen.append(k)
         if unseen:
-            if len(self.known) > self.MOST_KNOWN:
-                self.known.clear()
             for k, merged in zip(unseen, self.pairs.encode(words.texts(np.array(unseen)))):
-                ids[k] = self.known[hashes[k]] = merged.tobytes()
+                ids[k] = merged.tobytes()
+                if len(known) < self.MOST_KNOWN:
+                    known[hashes[k]] = ids[k]
         return ids
