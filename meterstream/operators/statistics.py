@@ -10,9 +10,8 @@ Two plans compute these:
 
 * ``running_stats`` emits one row per reading. The sum adds one voltage at a
   time in arrival order in double precision, which is an inherently ordered
-  fold, so it runs as a cumulative window frame per household: one shuffle on
-  the household, one sort, and a single streaming pass over each household's
-  rows that spills to disk rather than holding the household in memory.
+  fold; ``operators.blocks`` runs it block by block, so that a household of any
+  size is spread over many tasks.
 * ``household_stats`` gives one row per household. It is an ordinary grouped
   aggregate with map-side partial aggregation, so a household holding a third
   of all rows costs no more than any other; its sum is exact (a decimal sum
@@ -23,10 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterstream.functions.times import hour_label
+from meterstream.operators.blocks import BLOCK_ROWS, running_fold
 
 # Largest magnitude summed exactly as decimal(38,18) without risk of overflow.
 _EXACT_SUM_LIMIT = 1e19
@@ -62,21 +62,6 @@ def finish_exact_sum() -> Column:
     return F.when(exact_ok, F.col("_exact_sum").cast("double")).otherwise(F.col("_double_sum"))
 
 
-def keep_first_copy(df: DataFrame, key: str, copy_of: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Drop rows that repeat ``copy_of`` within a ``key`` group.
-
-    The rows are hash-partitioned by ``key`` once; the copy test is a window
-    partitioned by ``key`` plus ``copy_of`` on that partitioning, so a
-    following per-``key`` window ordered by ``order`` reuses the same shuffle
-    and sort. Spark also drops copies within each task before the shuffle.
-    """
-    same = list(copy_of)
-    ordering = list(order) + [c for c in same if c not in order]
-    w = Window.partitionBy(key, *same).orderBy(*ordering)
-    spread = df.repartition(key)
-    return spread.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
-
-
 def running_stats(
     readings: DataFrame,
     key: str = "household",
@@ -85,72 +70,33 @@ def running_stats(
     zero_seed: bool = True,
     copy_of: Sequence[str] | None = None,
     event_time: str | None = "event_time",
-    hot: Sequence[str] = (),
-    block: Column | None = None,
+    run: Column | None = None,
     keep: Sequence[str] | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """One row per reading with the household's statistics up to and including it.
 
     Adds ``average_voltage``, ``minimum_voltage``, ``maximum_voltage`` and,
     when ``event_time`` names a column, the reading's own ``hour`` label.
     Readings are folded in ``order`` (arrival order), never in event-time
-    order; nothing resets by hour. ``copy_of`` names columns whose repetition
-    within a household marks a re-delivered copy that counts once.
-
-    Households listed in ``hot`` are folded block by block
-    (``operators.hot_households``), ``block`` numbering consecutive runs of
-    ``order``; the others in one window pass. Both give the same doubles.
-    ``keep`` limits the columns carried through (all by default).
+    order; nothing resets by hour. ``copy_of`` names columns that only
+    re-delivered copies share; copies are equal in every column and count once.
+    ``run`` and ``block_rows`` say how a household's readings are split
+    (``operators.blocks``); no choice changes a result. ``keep`` limits the
+    columns carried through (all by default).
     """
-    if hot:
-        return _split_running(readings, key, value, order, zero_seed, copy_of, event_time, hot, block, keep)
-    df = readings
-    if keep is not None:
-        df = df.select(*dict.fromkeys([*keep, key, value, *order, *([event_time] if event_time else [])]))
-    if copy_of:
-        df = keep_first_copy(df, key, copy_of, order)
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v = F.col(value)
-    out = df.withColumns(
-        {
-            "average_voltage": F.sum(v).over(w) / F.count(v).over(w),
-            "minimum_voltage": seeded_min(F.min(v).over(w), zero_seed),
-            "maximum_voltage": seeded_max(F.max(v).over(w), zero_seed),
-        }
-    )
-    if event_time:
-        out = out.withColumn("hour", hour_label(F.col(event_time)))
-    return out
+    rows = _narrowed(readings, [key, value, *order, *([event_time] if event_time else [])], copy_of, keep)
+    return _published(running_fold(rows, key, value, order, run=run, block_rows=block_rows), zero_seed, event_time)
 
 
-def _split_running(readings, key, value, order, zero_seed, copy_of, event_time, hot, block, keep) -> DataFrame:
-    is_hot = F.col(key).isin(list(hot))
-    cold = running_stats(readings.where(~is_hot), key, value, order, zero_seed, copy_of, event_time, keep=keep)
-    warm = _hot_running(readings.where(is_hot), key, value, order, zero_seed, copy_of, event_time, block, keep)
-    return cold.unionByName(warm.select(*cold.columns))
+def _narrowed(readings: DataFrame, needed: Sequence[str], copy_of: Sequence[str] | None, keep: Sequence[str] | None) -> DataFrame:
+    """The columns to carry through, with copies dropped by a hash over all of them, which spreads a busy household."""
+    rows = readings if keep is None else readings.select(*dict.fromkeys([*keep, *needed, *(copy_of or ())]))
+    return rows.distinct() if copy_of else rows
 
 
-def _hot_running(
-    readings, key, value, order, zero_seed, copy_of, event_time, block, keep, lateness: bool = False
-) -> DataFrame:
-    """Running statistics of hot households, folded block by block."""
-    from meterstream.operators.hot_households import BLOCK_ROWS, blocked_running_fold
-
-    cols = list(dict.fromkeys([*(keep or readings.columns), key, value, *order, *([event_time] if event_time else [])]))
-    rows = readings.select(*cols)
-    if copy_of:
-        # Copies are identical rows; a hash aggregate on the whole row spreads
-        # a hot household over all tasks.
-        rows = rows.distinct()
-    if block is None:
-        block = F.floor(F.col(order[-1]) / F.lit(BLOCK_ROWS))
-    folded = blocked_running_fold(
-        rows, key, value, order, block, [c for c in cols if c != key], time=event_time if lateness else None
-    )
-    if lateness:
-        folded = folded.withColumn(
-            "lag_seconds", F.unix_seconds(F.col("_before")) - F.unix_seconds(F.col(event_time))
-        ).drop("_before")
+def _published(folded: DataFrame, zero_seed: bool, event_time: str | None) -> DataFrame:
+    """The published statistics from a running fold."""
     out = folded.withColumns(
         {
             "average_voltage": F.col("_sum") / F.col("_n"),
@@ -158,9 +104,7 @@ def _hot_running(
             "maximum_voltage": seeded_max(F.col("_max"), zero_seed),
         }
     ).drop("_sum", "_n", "_min", "_max")
-    if event_time:
-        out = out.withColumn("hour", hour_label(F.col(event_time)))
-    return out
+    return out.withColumn("hour", hour_label(F.col(event_time))) if event_time else out
 
 
 def household_stats(
@@ -233,9 +177,9 @@ def late_readings(
     order: Sequence[str] = ("partition", "offset"),
     zero_seed: bool = True,
     event_time: str = "event_time",
-    hot: Sequence[str] = (),
-    block: Column | None = None,
+    run: Column | None = None,
     keep: Sequence[str] | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Running results of readings that arrive behind the watermark.
 
@@ -244,18 +188,10 @@ def late_readings(
     is where a watermark of that delay would stand. Late readings still count
     in every statistic; this view only shows which they were, with
     ``lag_seconds`` behind that greatest earlier event time. The lateness test
-    shares the running window's partitioning and order, so it adds no shuffle.
+    shares the running fold's partitioning and order, so it adds no shuffle.
     """
-    if hot:
-        is_hot = F.col(key).isin(list(hot))
-        cold = late_readings(readings.where(~is_hot), delay_seconds, key, value, order, zero_seed, event_time, keep=keep)
-        hot_late = _hot_running(
-            readings.where(is_hot), key, value, order, zero_seed, None, event_time, block, keep, lateness=True
-        ).where(F.col("lag_seconds") > delay_seconds)
-        return cold.unionByName(hot_late.select(*cold.columns))
-    if keep is not None:
-        readings = readings.select(*dict.fromkeys([*keep, key, value, *order, event_time]))
-    earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = running_stats(readings, key, value, order, zero_seed, event_time=event_time)
-    lag = F.unix_seconds(F.max(F.col(event_time)).over(earlier)) - F.unix_seconds(F.col(event_time))
-    return running.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > delay_seconds)
+    rows = _narrowed(readings, [key, value, *order, event_time], None, keep)
+    folded = running_fold(rows, key, value, order, time=event_time, run=run, block_rows=block_rows)
+    lag = F.unix_seconds(F.col("_latest")) - F.unix_seconds(F.col(event_time))
+    late = folded.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > delay_seconds).drop("_latest")
+    return _published(late, zero_seed, event_time)

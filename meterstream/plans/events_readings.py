@@ -11,16 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterstream.operators.hot_households import BLOCK_ROWS, hot_households
+from meterstream.operators.blocks import stretch
 from meterstream.operators.statistics import running_stats
 from meterstream.plans.tables import table
 from meterstream.session import use_utc
 
 EVENT_COLUMNS = ("event_id", "ts", "user_id", "event_type", "value", "props")
 
-# Share of the events read to find households too large for one task.
-SAMPLE_FRACTION = 0.01
-
 
 def events_as_readings(events: DataFrame) -> DataFrame:
     """``household, seq, event_time, voltage`` plus the event's own columns."""
@@ -39,21 +36,12 @@ def events_running_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running voltage result of every event read as a meter reading.
 
     Readings are folded per household in ``(seq, ts, value)`` order. Events
-    repeated in every column are dropped inside the running window's own
-    shuffle and sort, so the job shuffles the events once.
+    repeated in every column count once.
     """
     use_utc(spark)
     events = table(spark, data_dir, "events")
     readings = events_as_readings(events)
-    sample = events_as_readings(events.sample(SAMPLE_FRACTION, seed=17))
-    order = ("seq", "ts", "value")
-    running = running_stats(
-        readings,
-        order=order,
-        copy_of=EVENT_COLUMNS,
-        hot=hot_households(sample, fraction=SAMPLE_FRACTION),
-        block=F.floor(F.col("seq") / F.lit(BLOCK_ROWS)),
-    )
+    running = running_stats(readings, order=("seq", "ts", "value"), copy_of=EVENT_COLUMNS, run=stretch(["seq"]))
     return running.select(
         "seq", "household", "hour", "average_voltage", "minimum_voltage", "maximum_voltage"
     )

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from meterstream.functions.columns import evaluate_once
 from meterstream.functions.decoding import finite_decimal, parse_date_time, parse_decimal, voltage_text
 from meterstream.operators import households
+from meterstream.operators.blocks import number_within, stretch
 from meterstream.operators.households import FANNED_COLUMNS, encode_fanned, encode_readings
-from meterstream.operators.hot_households import BLOCK_ROWS, hot_households, number_within
 from meterstream.operators.statistics import household_stats, running_stats
 from meterstream.plans.tables import meter_files, meter_lines, table
 from meterstream.schemas import (
@@ -73,12 +73,11 @@ def publish_readings(spark: SparkSession, data_dir: str, destination: str | None
     """
     destination = destination or fresh_dir(spark, "reading-topic")
     messages = encode_readings(_tagged(spark, data_dir, keep=("household", "modified_at")))
-    publish(messages, destination, order=PUBLISH_ORDER, block=F.unix_micros(F.col("modified_at")))
+    publish(messages, destination, order=PUBLISH_ORDER, run=stretch(PUBLISH_ORDER))
     written = read_messages(spark, destination)
-    # A household's messages are numbered block by block of offsets, so a
-    # busy household is spread over many tasks.
-    block = F.col("partition") * F.lit(1_000_000_000_000) + F.floor(F.col("offset") / F.lit(BLOCK_ROWS))
-    numbered = number_within(written, "key", ("partition", "offset"), block, "seq")
+    # Numbered stretch by stretch of offsets, so a busy household is spread over many tasks.
+    position = ("partition", "offset")
+    numbered = number_within(written, "key", position, stretch(position), "seq")
     return numbered.select("key", "value", "seq")
 
 
@@ -125,10 +124,7 @@ def meter_file_household_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_file_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running statistics per household in the order the loader publishes."""
     readings = file_readings(spark, data_dir)
-    sample = meter_lines(spark, data_dir).sample(0.01, seed=17).join(meter_files(spark, data_dir), "file_path")
-    hot = hot_households(sample, fraction=0.01)
-    # A block is one file, or the files sharing a modification time.
-    running = running_stats(readings, order=PUBLISH_ORDER, hot=hot, block=F.unix_micros(F.col("modified_at")))
+    running = running_stats(readings, order=PUBLISH_ORDER)
     return running.select(
         "file_path", "line_no", "household", "hour", "average_voltage", "minimum_voltage", "maximum_voltage"
     )
@@ -150,7 +146,7 @@ def meter_file_load_job(spark: SparkSession, data_dir: str, destination: str | N
         destination,
         order=PUBLISH_ORDER,
         header_columns=("file_path", "line_no", "copy"),
-        block=F.unix_micros(F.col("modified_at")),
+        run=stretch(PUBLISH_ORDER),
     )
     return read_back_loaded(spark, destination)
 

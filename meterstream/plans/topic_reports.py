@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from meterstream.functions.decoding import decode_readings, decode_until_invalid, distinct_messages
 from meterstream.functions.rendering import render_lookups, render_results
 from meterstream.functions.times import hour_label, with_event_time_ms, with_watermark
-from meterstream.operators.hot_households import BLOCK_ROWS, hot_households
 from meterstream.operators.lookup import ANSWER_COLUMNS, lookup_household, lookup_households
 from meterstream.operators.statistics import (
     household_stats,
@@ -89,30 +88,11 @@ def hour_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("partition", "offset", hour_label(F.col("event_time")).alias("hour"))
 
 
-# Share of the topic decoded to find households too large for one task.
-SAMPLE_FRACTION = 0.01
-
-
-def hot_topic_households(spark: SparkSession, data_dir: str) -> list:
-    """Households whose running fold is split into blocks, judged from a 1% sample."""
-    sample = decode_readings(topic_dump(spark, data_dir).sample(SAMPLE_FRACTION, seed=17), on_error="drop")
-    return hot_households(sample, fraction=SAMPLE_FRACTION)
-
-
-def arrival_block() -> F.Column:
-    """Consecutive arrival positions of one topic partition, ``BLOCK_ROWS`` at a time."""
-    return F.col("partition") * F.lit(1_000_000_000_000) + F.floor(F.col("offset") / F.lit(BLOCK_ROWS))
-
-
 def _running(spark: SparkSession, data_dir: str, zero_seed: bool) -> DataFrame:
-    # Copies are dropped inside the running window's own shuffle and sort;
-    # households too large for one task are folded block by block.
     return running_stats(
         valid_readings(spark, data_dir),
         zero_seed=zero_seed,
         copy_of=MESSAGE_KEY,
-        hot=hot_topic_households(spark, data_dir),
-        block=arrival_block(),
         keep=("partition", "offset", "household", "voltage", "event_time"),
     )
 
@@ -166,12 +146,7 @@ def household_voltage_stats_true_extremes(spark: SparkSession, data_dir: str) ->
 def late_readings_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running results of readings more than 10 seconds behind their household's watermark."""
     readings = with_watermark(distinct_readings(spark, data_dir, "household", "voltage", "event_time"))
-    late = late_readings(
-        readings,
-        hot=hot_topic_households(spark, data_dir),
-        block=arrival_block(),
-        keep=("partition", "offset", "household", "voltage", "event_time"),
-    )
+    late = late_readings(readings)
     return late.select(
         "partition",
         "offset",

@@ -99,7 +99,7 @@ def publish(
     options: dict[str, str] | None = None,
     header_columns: tuple[str, ...] = (),
     segment: str | None = None,
-    block: F.Column | None = None,
+    run: F.Column | None = None,
 ) -> None:
     """Append keyed messages (``key, value``) to a topic.
 
@@ -111,9 +111,9 @@ def publish(
     failed publish leaves nothing behind. ``header_columns`` travel with each
     message as headers (for example the file and line a reading came from).
     ``segment`` names the segment to write (a fresh one by default); writing
-    a segment id again replaces it with the same offsets. ``block``, a value
-    that does not decrease along ``order`` (such as a file's modification
-    time), lets a busy partition be numbered block by block in parallel;
+    a segment id again replaces it with the same offsets. ``run``, a value
+    that does not decrease along ``order`` (see ``operators.blocks.stretch``),
+    lets a busy partition be numbered run by run in parallel;
     without it each partition is numbered in one task, as a broker appends
     one log per partition.
     """
@@ -133,10 +133,10 @@ def publish(
     start = _next_offsets(spark, destination, exclude=segment)
     staged = messages.withColumn("partition", topic_partition("key", partitions))
     ordering = [*order, "key"] if order else ["key"]
-    if block is not None:
-        from meterstream.operators.hot_households import number_within
+    if run is not None:
+        from meterstream.operators.blocks import number_within
 
-        numbered = number_within(staged, "partition", ordering, block, "_n")
+        numbered = number_within(staged, "partition", ordering, run, "_n")
     else:
         w = Window.partitionBy("partition").orderBy(*ordering)
         numbered = staged.withColumn("_n", F.row_number().over(w) - 1)

@@ -124,7 +124,7 @@ def test_publish_numbers_a_busy_partition_densely_in_order(spark, tmp_path):
     msgs = spark.createDataFrame(rows, "key binary, value binary, n int").repartition(7)
     for name, block in [("busy", None), ("busy-blocked", F.floor(F.col("n") / F.lit(64)))]:
         dest = str(tmp_path / name)
-        publish(msgs, dest, order=("n",), partitions=3, block=block)
+        publish(msgs, dest, order=("n",), partitions=3, run=block)
         written = read_messages(spark, dest).where("key = X'62757379'").orderBy("offset").collect()
         assert [r.offset for r in written] == list(range(5000))
         assert [int(r.value) for r in written] == list(range(5000))
