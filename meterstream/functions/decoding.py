@@ -36,6 +36,9 @@ from meterstream.schemas import (
 # parses back to exactly the same double; a quoted number keeps its text.
 _TEXT_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
+# How the failure of a strict decoding begins; the message's position and error kind follow.
+INVALID_MESSAGE = "invalid reading message"
+
 # Closes the array that a message is parsed in, to show that all of it was read.
 _END_KEY = "end of message"
 
@@ -154,7 +157,7 @@ def decode_readings(messages: DataFrame, on_error: str = "fail") -> DataFrame:
         F.col("error").isNotNull(),
         F.raise_error(
             F.concat(
-                F.lit("invalid reading message at partition "),
+                F.lit(INVALID_MESSAGE + " at partition "),
                 F.col("partition").cast("string"),
                 F.lit(" offset "),
                 F.col("offset").cast("string"),
@@ -166,23 +169,6 @@ def decode_readings(messages: DataFrame, on_error: str = "fail") -> DataFrame:
     return decoded.where(failing.cast("boolean")).select(*READING_COLUMNS, *passthrough)
 
 
-def decode_until_invalid(messages: DataFrame) -> DataFrame:
-    """Readings a consumer decodes before it stops at an invalid message.
-
-    Each topic partition is read in offset order and stops at its first
-    message that fails validation: the result is every reading of a
-    partition before that message (all of them when the partition has
-    none). The stopping offsets are one small row per partition, found by
-    a grouped minimum and joined back.
-    """
-    flagged = decode_readings(messages, on_error="flag")
-    stops = flagged.where(F.col("error").isNotNull()).groupBy("partition").agg(F.min("offset").alias("_stop"))
-    kept = flagged.join(stops, "partition", "left").where(
-        F.col("_stop").isNull() | (F.col("offset") < F.col("_stop"))
-    )
-    return kept.select(*READING_COLUMNS)
-
-
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset): re-delivered copies collapse.
 

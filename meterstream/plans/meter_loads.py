@@ -107,11 +107,15 @@ def meter_file_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked(spark, data_dir).where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
 
 
+def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanned lines that can become readings, with their household and the file's ``modified_at``."""
+    return _checked(spark, data_dir).where(F.col("reason").isNull())
+
+
 def file_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines as readings: ``voltage`` (0.0 when empty) and ``event_time``."""
-    accepted = _checked(spark, data_dir).where(F.col("reason").isNull())
     voltage = F.when(F.col("voltage") == "", F.lit(0.0)).otherwise(parse_decimal(F.col("voltage")))
-    return accepted.withColumns(
+    return accepted_lines(spark, data_dir).withColumns(
         {"voltage": voltage, "event_time": parse_date_time(F.col("date"), F.col("time"))}
     )
 

@@ -337,14 +337,23 @@ SELECT encode(household) AS key, encode('{{' || concat_ws(',', {_JSON_FIELDS}) |
 FROM listed WHERE household IS NOT NULL
 """
 
-_READING_COLUMNS = ", ".join(
-    ['r."partition"', 'r."offset"', "r.household", "r.date", "r.time", *[f"r.{m}" for m in MEASURES], "r.event_time", "r.seq"]
-)
+_READING_COLUMNS = ", ".join(['"partition"', '"offset"', "household", "date", "time", *MEASURES, "event_time", "seq"])
+
+# The reading of every valid message.
+DECODE_READINGS_SQL = DECODED_MESSAGES_SQL + f"SELECT {_READING_COLUMNS} FROM readings WHERE error IS NULL"
+
+HOURLY_VOLTAGE_SQL = DECODED_MESSAGES_SQL + """
+SELECT household, strftime(event_time, '%Y-%m-%d %H:00:00') AS hour, count(*) AS reading_count,
+  CAST(sum(CAST(CAST(voltage AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) / count(*) AS average_voltage,
+  min(voltage) AS minimum_voltage, max(voltage) AS maximum_voltage
+FROM readings WHERE error IS NULL GROUP BY household, hour
+"""
 
-# Readings of each topic partition up to its first invalid message.
-DECODE_READINGS_SQL = DECODED_MESSAGES_SQL + f"""
-, stops AS (SELECT "partition", min("offset") AS stop FROM readings WHERE error IS NOT NULL GROUP BY "partition")
-SELECT {_READING_COLUMNS}
-FROM readings r LEFT JOIN stops s ON r."partition" = s."partition"
-WHERE s.stop IS NULL OR r."offset" < s.stop
+# Readings of meter files whose household and time no valid message has, each time once.
+MISSING_FILE_READINGS_SQL = _CHECKED_LINES + f"""
+, known AS ({DECODED_MESSAGES_SQL} SELECT household, event_time FROM readings WHERE error IS NULL)
+SELECT file_path, line_no, household, event_time, voltage
+FROM accepted a
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.household = a.household AND k.event_time = a.event_time)
+QUALIFY row_number() OVER (PARTITION BY household, event_time ORDER BY modified_at, file_path, line_no) = 1
 """

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterstream.functions.decoding import decode_readings
 from meterstream.functions.rendering import render_lookups
+from meterstream.functions.times import with_hour
 from meterstream.operators.lookup import ANSWER_COLUMNS, lookup_households
 from meterstream.operators.stats_table import StatsTable, summarize
 from meterstream.plans.tables import table, topic_dump
@@ -32,6 +33,7 @@ from meterstream.streaming.monitoring import (
     start_monitoring,
     start_with_partitions,
 )
+from meterstream.streaming.positions import first_deliveries
 from meterstream.streaming.state import committed_batches, read_state
 
 # Broker time at which the restart scenario stops the job.
@@ -225,36 +227,50 @@ def reading_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumed.select("partition", "offset", "key", "value", "topic", "timestamp")
 
 
-def household_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-history statistics kept by a streaming aggregation, merged into a table.
+def _merged_stream(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> StatsTable:
+    """Voltage statistics per ``keys``, kept in a table while the topic is consumed as a stream.
 
-    The stream aggregates each household with Spark's stateful aggregation
-    (partial aggregation before the shuffle, state in the checkpoint) and in
-    update mode hands the changed households of every micro-batch to a
-    statistics table, which replaces their rows; a micro-batch replayed after
-    a failure is recognised by its id and changes nothing.
+    Each micro-batch is aggregated by itself and merged into the table, so a
+    late reading changes the row it belongs to, and only new readings are worked on.
     """
     base = fresh_dir(spark, "stats-stream")
-    topic, checkpoint = f"{base}/topic", f"{base}/checkpoint"
-    stats = StatsTable(spark, f"{base}/stats")
-    dump = topic_dump(spark, data_dir)
+    topic = f"{base}/topic"
+    stats = StatsTable(spark, f"{base}/stats", keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stats.replace(batch, str(batch_id))
+        batch.persist()
+        try:
+            stats.merge(summarize(first_deliveries(batch, batch_id, f"{base}/positions"), keys), batch_id)
+        finally:
+            batch.unpersist()
 
+    dump = topic_dump(spark, data_dir)
     for part in arrival_slices(dump, arrival_cuts(dump, 3)):
         append_messages(part, topic)
-        # A message that the topic delivers again has the offset of the first; it is not counted twice.
-        readings = decode_readings(read_messages(spark, topic, streaming=True), on_error="drop").dropDuplicates(["partition", "offset"])
+        readings = with_hour(decode_readings(read_messages(spark, topic, streaming=True), on_error="drop"))
         writer = (
-            summarize(readings)
-            .writeStream.outputMode("update")
-            .foreachBatch(merge)
-            .option("checkpointLocation", checkpoint)
+            readings.select("partition", "offset", "voltage", *keys)
+            .writeStream.foreachBatch(merge)
+            .option("checkpointLocation", f"{base}/checkpoint")
             .trigger(availableNow=True)
         )
         run_to_end(start_with_partitions(spark, writer, state_partitions(spark)))
-    return stats.stats().select(*STATS_COLUMNS)
+    return stats
+
+
+def household_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-history statistics of every household, kept while the topic is consumed."""
+    return _merged_stream(spark, data_dir, ("household",)).stats().select(*STATS_COLUMNS)
+
+
+def hourly_voltage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hourly voltage report per household, kept while the topic is consumed.
+
+    A reading counts in the hour it was taken, however late it arrives. The
+    report has the true extremes and no rows for hours without readings.
+    """
+    report = _merged_stream(spark, data_dir, ("household", "hour")).stats(zero_seed=False)
+    return report.select("household", "hour", "reading_count", "average_voltage", "minimum_voltage", "maximum_voltage")
 
 
 def household_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,8 +283,8 @@ def household_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = StatsTable(spark, f"{base}/stats")
     readings = decode_readings(topic_dump(spark, data_dir), on_error="drop").dropDuplicates(["partition", "offset"])
     early = F.col("timestamp") < F.lit(RESTART_AT).cast("timestamp")
-    stats.merge(summarize(readings.where(early)), "before-" + RESTART_AT)
+    stats.merge(summarize(readings.where(early)), 0)
     second = summarize(readings.where(~early))
-    stats.merge(second, "from-" + RESTART_AT)
-    stats.merge(second, "from-" + RESTART_AT)
-    return stats.stats()
+    stats.merge(second, 1)
+    stats.merge(second, 1)
+    return stats.stats().select(*STATS_COLUMNS)

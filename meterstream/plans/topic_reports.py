@@ -12,10 +12,14 @@ partition and offset); every job counts a message once.
 
 from __future__ import annotations
 
+import logging
+import re
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterstream.functions.decoding import decode_readings, decode_until_invalid, distinct_messages
+from meterstream.functions.decoding import INVALID_MESSAGE, decode_readings, distinct_messages
 from meterstream.functions.rendering import render_lookups, render_results
 from meterstream.functions.times import hour_label, with_event_time_ms, with_watermark
 from meterstream.operators.lookup import ANSWER_COLUMNS, lookup_household, lookup_households
@@ -27,7 +31,9 @@ from meterstream.operators.statistics import (
 )
 from meterstream.plans.tables import table, topic_dump
 from meterstream.schemas import READING_COLUMNS, RUNNING_COLUMNS, STATS_COLUMNS
-from meterstream.session import fresh_dir
+from meterstream.session import stored
+
+logger = logging.getLogger(__name__)
 
 MESSAGE_KEY = ("partition", "offset")
 
@@ -47,9 +53,32 @@ def decode_readings_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged_messages(spark, data_dir).select(*READING_COLUMNS, "error")
 
 
-def decode_readings_until_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings decoded before each topic partition's first invalid message."""
-    return decode_until_invalid(distinct_messages(topic_dump(spark, data_dir)))
+def strict_failure(messages: DataFrame) -> str | None:
+    """Why strict decoding of ``messages`` fails, naming an invalid message, or None if all are valid."""
+    try:
+        decode_readings(messages, on_error="fail").write.format("noop").mode("overwrite").save()
+    except PySparkException as failure:
+        named = re.search(INVALID_MESSAGE + r" at partition \S+ offset \S+: \w+", str(failure))
+        if named is None:
+            raise
+        return named.group()
+    return None
+
+
+def decode_readings_strictly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid message decoded as strictly as the monitoring job does.
+
+    Strict decoding fails on a topic that holds an invalid message. That failure
+    is logged with the message it names; then the invalid messages are set
+    aside and the others decoded strictly, wherever they stand.
+    """
+    messages = distinct_messages(topic_dump(spark, data_dir))
+    failure = strict_failure(messages)
+    if failure is not None:
+        logger.warning("%s; decoding goes on without the invalid messages", failure)
+        flagged = decode_readings(messages.withColumn("message", F.struct(*messages.columns)), on_error="flag")
+        messages = flagged.where(F.col("error").isNull()).select("message.*")
+    return decode_readings(messages, on_error="fail").select(*READING_COLUMNS)
 
 
 def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +86,7 @@ def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_readings(topic_dump(spark, data_dir), on_error="flag")
     rejected = distinct_messages(decoded.where(F.col("error").isNotNull()).select("partition", "offset", "error", "value", "key"))
     texts = [F.col("value").cast("string").alias("raw_value"), F.col("key").cast("string").alias("key")]
-    return _stored(rejected.select("partition", "offset", "error", *texts), "quarantine")
-
-
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to a new table in the shared folder, and read back."""
-    path = fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored(rejected.select("partition", "offset", "error", *texts), "quarantine")
 
 
 def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +137,7 @@ def rendered_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitoring_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monitoring output recomputed in one batch: the quarantine and the results are written, and the results read back."""
     bad_message_quarantine(spark, data_dir)
-    return _stored(rendered_results(spark, data_dir), "results")
+    return stored(rendered_results(spark, data_dir), "results")
 
 
 def distinct_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

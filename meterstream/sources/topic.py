@@ -84,9 +84,9 @@ def new_segment() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def topic_partition(key_col: str, partitions: int) -> F.Column:
+def topic_partition(key: F.Column, partitions: int) -> F.Column:
     """The topic partition of a message: a hash of its key, so one key stays in one partition."""
-    return F.pmod(F.xxhash64(F.col(key_col)), F.lit(partitions)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
 def publish(
@@ -100,7 +100,9 @@ def publish(
     header_columns: tuple[str, ...] = (),
     segment: str | None = None,
     run: F.Column | None = None,
-) -> None:
+    partition_key: F.Column | None = None,
+    timestamp: F.Column | None = None,
+) -> str:
     """Append keyed messages (``key, value``) to a topic.
 
     Messages with the same key go to the same topic partition, in ``order``
@@ -115,23 +117,28 @@ def publish(
     that does not decrease along ``order`` (see ``operators.blocks.stretch``),
     lets a busy partition be numbered run by run in parallel;
     without it each partition is numbered in one task, as a broker appends
-    one log per partition.
+    one log per partition. ``partition_key`` chooses the partition in place of
+    ``key``. In a folder, messages are stamped with ``timestamp``, by default
+    the time of publishing. Returns the segment id.
     """
     opts = dict(options or {})
     if header_columns:
         messages = messages.withColumn("headers", headers(header_columns))
+    partition = topic_partition(F.col("key") if partition_key is None else partition_key, partitions)
+    segment = segment or new_segment()
     if format == "kafka":
         opts.setdefault("topic", topic)
-        ordered = messages.repartition(partitions, "key")
+        if partition_key is not None:
+            messages = messages.withColumn("partition", partition)
+        ordered = messages.repartition(partitions, "key" if partition_key is None else "partition")
         if order:
             ordered = ordered.sortWithinPartitions(*order)
-        sent = ["key", "value", *(["headers"] if header_columns else [])]
+        sent = ["key", "value", *(["headers"] if header_columns else []), *(["partition"] if partition_key is not None else [])]
         ordered.select(*sent).write.format("kafka").options(**opts).save()
-        return
+        return segment
     spark = messages.sparkSession
-    segment = segment or new_segment()
     start = _next_offsets(spark, destination, exclude=segment)
-    staged = messages.withColumn("partition", topic_partition("key", partitions))
+    staged = messages.withColumn("partition", partition)
     ordering = [*order, "key"] if order else ["key"]
     if run is not None:
         from meterstream.operators.blocks import number_within
@@ -151,11 +158,12 @@ def publish(
         F.lit(topic).alias("topic"),
         "partition",
         offset.cast("long").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        (F.current_timestamp() if timestamp is None else timestamp).alias("timestamp"),
         F.lit(0).alias("timestampType"),
         (F.col("headers") if header_columns else F.lit(None).cast(HEADER_TYPE)).alias("headers"),
     )
     _write_segment(out, destination, segment, format, opts)
+    return segment
 
 
 def _write_segment(out: DataFrame, destination: str, segment: str, format: str, opts: dict) -> None:
@@ -170,11 +178,15 @@ def _write_segment(out: DataFrame, destination: str, segment: str, format: str,
     summary.coalesce(1).write.mode("overwrite").parquet(f"{destination}/_offsets/segment={segment}")
 
 
+def has_messages(spark: SparkSession, destination: str) -> bool:
+    """Whether anything was ever published to an offline topic."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{destination}/_offsets")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _next_offsets(spark: SparkSession, destination: str, exclude: str | None = None) -> DataFrame | None:
     """``partition, _next``: the first free offset of each partition, or None if empty."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{destination}/_offsets")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not has_messages(spark, destination):
         return None
     offsets = spark.read.parquet(f"{destination}/_offsets")
     if exclude is not None:

@@ -130,21 +130,8 @@ def test_quarantine_and_valid_partition_the_messages(spark, small_dir):
     assert quarantine.where("raw_value is null").count() == 0
 
 
-def test_decoding_stops_at_first_invalid_message_per_partition(spark):
-    first = topic_frame(spark, [message(voltage="1"), message(voltage="2"), message(voltage="?"), message(voltage="4")])
-    second = topic_frame(spark, [message(voltage="5"), message(voltage="6")], partition=1)
-    from meterstream.functions.decoding import decode_until_invalid
-
-    rows = decode_until_invalid(first.unionByName(second)).collect()
-    assert sorted((r.partition, r.offset, r.voltage) for r in rows) == [(0, 0, 1.0), (0, 1, 2.0), (1, 0, 5.0), (1, 1, 6.0)]
-
-
-def test_decode_readings_job_stops_per_partition(spark, small_dir):
-    expected = _expected(small_dir)
-    stops = {}
-    for (p, o), e in expected.items():
-        if e["error"] is not None:
-            stops[p] = min(stops.get(p, o), o)
-    want = {k for k in expected if k[1] < stops.get(k[0], float("inf"))}
-    got = {(r.partition, r.offset) for r in topic_reports.decode_readings_until_stop(spark, small_dir).collect()}
-    assert got == want
+def test_strict_decoding_names_an_invalid_message(spark):
+    good = topic_frame(spark, [message(voltage="1"), message(voltage="2")])
+    bad = topic_frame(spark, [message(voltage="?")], partition=3, start=7)
+    assert topic_reports.strict_failure(good) is None
+    assert topic_reports.strict_failure(good.unionByName(bad)) == "invalid reading message at partition 3 offset 7: bad_number"

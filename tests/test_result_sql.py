@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from meterstream.plans import events_readings, meter_loads, result_sql, stream_jobs, topic_reports
+from meterstream.plans import events_readings, meter_loads, result_sql, stream_jobs, topic_reports, topic_upkeep
 
 TABLES = ("reading_messages", "meter_lines", "meter_files", "fanout_profiles", "lookup_keys", "events")
 
@@ -37,7 +37,7 @@ PAIRS = {
     "events_running_results": (events_readings.events_running_results, result_sql.EVENTS_RUNNING_RESULTS_SQL),
     "late_readings_kept": (topic_reports.late_readings_kept, result_sql.LATE_READINGS_KEPT_SQL),
     "encode_readings": (meter_loads.encode_meter_readings, result_sql.ENCODE_READINGS_SQL),
-    "decode_readings": (topic_reports.decode_readings_until_stop, result_sql.DECODE_READINGS_SQL),
+    "decode_readings": (topic_reports.decode_readings_strictly, result_sql.DECODE_READINGS_SQL),
     "publish_readings": (meter_loads.publish_readings, result_sql.PUBLISH_READINGS_SQL),
     "render_lookups": (topic_reports.rendered_lookups, result_sql.RENDER_LOOKUPS_SQL),
     "lookup_single_household": (topic_reports.lookup_single_household, result_sql.LOOKUP_SINGLE_HOUSEHOLD_SQL),
@@ -48,6 +48,8 @@ STREAM_PAIRS = {
     "state_snapshot": (stream_jobs.state_snapshot, result_sql.STATE_SNAPSHOT_SQL),
     "state_query_job": (stream_jobs.state_query_job, result_sql.STATE_QUERY_JOB_SQL),
     "result_stream_sink": (stream_jobs.result_stream_sink, result_sql.RESULT_STREAM_SINK_SQL),
+    "hourly_voltage_job": (stream_jobs.hourly_voltage_job, result_sql.HOURLY_VOLTAGE_SQL),
+    "meter_backfill_job": (topic_upkeep.meter_backfill_job, result_sql.MISSING_FILE_READINGS_SQL),
     "reading_stream_source": (stream_jobs.reading_stream_source, result_sql.READING_STREAM_SOURCE_SQL),
 }
 
@@ -90,9 +92,10 @@ def test_job_equals_result_sql(spark, ducks, which, name):
     assert got == want
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
 @pytest.mark.parametrize("name", sorted(STREAM_PAIRS))
-def test_stream_job_equals_result_sql(spark, ducks, name):
-    data_dir, con = ducks["small"]
+def test_stream_job_equals_result_sql(spark, ducks, which, name):
+    data_dir, con = ducks[which]
     job, sql = STREAM_PAIRS[name]
     got = _rows(job(spark, data_dir).collect())
     want = _rows(con.execute(sql).fetchall())

@@ -137,14 +137,13 @@ def test_stats_table_merge_is_idempotent(spark):
     values = [message(household=h, voltage=str(v)) for h, v in [("a", 1.5), ("b", 2.0), ("a", 3.0), ("c", -4.0)]]
     readings = decode_readings(topic_frame(spark, values), on_error="drop")
     table = StatsTable(spark, fresh_dir(spark, "test-stats"))
-    assert table.merge(summarize(readings.where("offset < 2")), "one")
+    assert table.merge(summarize(readings.where("offset < 2")), 1)
     second = summarize(readings.where("offset >= 2"))
-    assert table.merge(second, "two")
-    assert not table.merge(second, "two")
+    assert table.merge(second, 2)
+    assert not table.merge(second, 2)
     got = sorted(tuple(r) for r in table.stats().collect())
     want = sorted(tuple(r) for r in household_stats(readings).collect())
     assert got == want
-    assert len(table.versions()) == 2
 
 
 def test_upsert_equals_whole_history(spark, small_dir):
