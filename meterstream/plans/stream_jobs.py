@@ -31,7 +31,7 @@ from meterstream.streaming.monitoring import (
     read_quarantine,
     read_results,
     start_monitoring,
-    start_with_partitions,
+    start_stream,
 )
 from meterstream.streaming.positions import first_deliveries
 from meterstream.streaming.state import committed_batches, read_state
@@ -254,7 +254,7 @@ def _merged_stream(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) ->
             .option("checkpointLocation", f"{base}/checkpoint")
             .trigger(availableNow=True)
         )
-        run_to_end(start_with_partitions(spark, writer, state_partitions(spark)))
+        run_to_end(start_stream(spark, writer, state_partitions(spark)))
     return stats
 
 

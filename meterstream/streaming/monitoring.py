@@ -32,6 +32,8 @@ from meterstream.streaming.running_state import running_fold
 RESULT = "result"
 REJECT = "reject"
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 OUTPUT_COLUMNS = (
     "kind",
     "partition",
@@ -159,25 +161,28 @@ def start_monitoring(spark: SparkSession, job: MonitoringJob, available_now: boo
     out = monitoring_stream(messages, job.watermark_delay, job.zero_seed)
     writer = out.writeStream.foreachBatch(_write_batch(job)).option("checkpointLocation", job.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_partitions(spark, writer, job.state_partitions)
+    return start_stream(spark, writer, job.state_partitions)
 
 
-def start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
-    """Start a stream whose stateful shuffles use ``partitions`` partitions.
+def start_stream(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a stream that shuffles to ``partitions`` partitions and keeps its state in RocksDB.
 
-    A streaming query copies the session's settings when it starts, so the
-    setting is changed only around ``start`` and the caller's session is left
-    as it was.
+    RocksDB holds the state on the executors' disks and not on their heaps, so
+    the number of households is not bound by memory. A streaming query copies
+    the session's settings when it starts, so they are changed only around
+    ``start`` and the caller's session is left as it was.
     """
-    if not partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def read_results(spark: SparkSession, results: str) -> DataFrame:
