@@ -170,7 +170,7 @@ _FIELD_PICKS = ", ".join(f"p[{i + 1}] AS {name}" for i, name in enumerate(METER_
 METER_FILE_SCAN_SQL = f"""
 WITH firsts AS (SELECT file_path, min(line_no) AS first_no FROM meter_lines GROUP BY file_path),
 body AS (
-  SELECT l.file_path, l.line_no, regexp_replace(l.line, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS t
+  SELECT l.file_path, l.line_no, regexp_replace(l.line, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g') AS t
   FROM meter_lines l JOIN firsts f ON l.file_path = f.file_path WHERE l.line_no <> f.first_no
 ),
 parts AS (SELECT file_path, line_no, string_split(t, ';') AS p FROM body WHERE t <> '')
@@ -192,7 +192,7 @@ _BAD_MEASURE = " OR ".join(
 _CHECKED_LINES = f"""
 WITH firsts AS (SELECT file_path, min(line_no) AS first_no FROM meter_lines GROUP BY file_path),
 body AS (
-  SELECT l.file_path, l.line_no, regexp_replace(l.line, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS t
+  SELECT l.file_path, l.line_no, regexp_replace(l.line, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g') AS t
   FROM meter_lines l JOIN firsts f ON l.file_path = f.file_path WHERE l.line_no <> f.first_no
 ),
 parts AS (SELECT file_path, line_no, string_split(t, ';') AS p FROM body WHERE t <> ''),

@@ -38,9 +38,8 @@ DATE_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}
 # optional exponent.
 DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Topic names used by the loader and the monitoring job.
+# Topic that the loader writes and the monitoring job reads.
 READING_TOPIC = "household_power_consumption"
-RESULT_TOPIC = "average_voltage"
 
 # Answer of the state query service for a key with no state.
 MISS_MESSAGE = "No state found for the given key."
@@ -51,12 +50,10 @@ UNKNOWN_FIELD = "unknown_field"
 MISSING_HOUSEHOLD = "missing_household"
 BAD_NUMBER = "bad_number"
 BAD_TIMESTAMP = "bad_timestamp"
-ERROR_KINDS = (MALFORMED_JSON, UNKNOWN_FIELD, MISSING_HOUSEHOLD, BAD_NUMBER, BAD_TIMESTAMP)
 
 # Reasons a meter file line is not loaded, in the order they are checked.
 UNASSIGNED_FILE = "unassigned_file"
 SHORT_LINE = "short_line"
-REJECT_REASONS = (UNASSIGNED_FILE, SHORT_LINE, BAD_NUMBER, BAD_TIMESTAMP)
 
 # Columns of a message on the reading topic (a subset of Kafka's).
 TOPIC_SCHEMA = T.StructType(

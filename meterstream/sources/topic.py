@@ -1,4 +1,4 @@
-"""The reading topic and the result topic: Kafka, or an offline folder.
+"""The reading topic: Kafka, or an offline folder.
 
 Jobs talk to topics through these functions. With ``format="kafka"`` they use
 Spark's Kafka connector (its package must be on the classpath). Otherwise a
@@ -20,7 +20,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
 
 from meterstream.schemas import READING_TOPIC, TOPIC_SCHEMA
 
@@ -207,40 +206,3 @@ def append_messages(
 
     rows = distinct_messages(messages.select(*TOPIC_COLUMNS))
     _write_segment(rows, destination, segment or new_segment(), format, {})
-
-
-def write_results(
-    results: DataFrame,
-    destination: str,
-    checkpoint: str,
-    format: str = "parquet",
-    topic: str = "average_voltage",
-    options: dict[str, str] | None = None,
-) -> DataStreamWriter:
-    """A stream writer appending ``result`` lines without a message key.
-
-    For Kafka the value is the result text and the key is null (delivery is
-    at least once). For a folder, rows ``key`` (null binary) and ``result``
-    are appended by Spark's file sink, whose log makes every micro-batch
-    appear exactly once, also across restarts from ``checkpoint``.
-    """
-    opts = dict(options or {})
-    rows = results.select(F.lit(None).cast("binary").alias("key"), F.col("result"), *[
-        c for c in results.columns if c not in ("key", "result")
-    ])
-    if format == "kafka":
-        opts.setdefault("topic", topic)
-        return (
-            rows.select("key", F.col("result").alias("value"))
-            .writeStream.format("kafka")
-            .options(**opts)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-        )
-    return (
-        rows.writeStream.format(format)
-        .options(**opts)
-        .option("path", destination)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )

@@ -152,7 +152,7 @@ def scan_lines(lines):
     for r in lines:
         if r["line_no"] == first[r["file_path"]]:
             continue
-        text = r["line"].strip(" \t\r\n\x0b\x0c")
+        text = r["line"].strip(" \t\r")
         if not text:
             continue
         pieces = text.split(";")
