@@ -87,6 +87,59 @@ def test_licences_by_sentences_in_order(spark, odd_docs):
     assert {tuple(r.licences) for r in licences.licence_scan(odd_docs).collect()} == {()}
 
 
+#: The wording in which each licence asks to be quoted, or is published.
+PUBLISHED = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "GPL-3.0": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+}
+PUBLISHED["BSD-3-Clause"] = PUBLISHED["BSD-2-Clause"] + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_every_licence_is_found_by_its_wording(spark):
+    notices = [(licence, " ".join(licences.SENTENCES[s] for s in rule)) for licence, rule in licences.RULES]
+    frame = spark.createDataFrame([*PUBLISHED.items(), *notices], "doc_id string, text string")
+    missed = [r for r in licences.licence_scan(frame).collect() if r.doc_id not in r.licences]
+    assert not missed and PUBLISHED.keys() <= {licence for licence, _ in licences.RULES}
+
+
 def test_shards_are_even_gapless_and_reproducible(spark, odd_docs):
     for rows in (0, 1, 2, 7, 1000):
         frame = spark.range(rows)
