@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterstream.llm.tables import table
@@ -47,13 +47,15 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
 ]
 
-#: Where one sentence ends and the next begins: white space behind a full stop, colon or similar mark, and a blank line.
-_SENTENCE_ENDS = r"(?<=[.!?:;])\s+|\n\s*\n"
+#: White space behind a full stop, colon or similar mark, where one sentence ends and the next begins.
+_SENTENCE_ENDS = r"(?<=[.!?:;])\s+"
+#: What may lie between two words of a sentence once only words and line ends are left: a space or one line end, but no blank line.
+_BETWEEN_WORDS = r"(?: \n? ?|\n ?)"
 
 
-def _normal(sentence: Column) -> Column:
+def _words(sentence: str) -> str:
     """A sentence in lower case, with its letters and digits alone and one space between words."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
 
 def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -62,24 +64,25 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns one row per input row: ``id_col``, ``sentences`` (identifiers of
     the known licence sentences, in the order of the text) and ``licences``
     (each licence of which a rule's sentences occur in order, by name). Case,
-    punctuation and list marks do not matter. A known sentence may run over
-    several lines, or be a line below words that no full stop ends; the text is
-    divided both ways, and the way that shows more known sentences counts. Both
-    lists are empty for null and empty texts. Other columns are not read.
+    punctuation and list marks do not matter. A known sentence begins and ends
+    where a sentence or a line does, and may run over several lines, but not
+    over a blank line or one that holds only marks, as in comments. Both lists
+    are empty for null and empty texts. Other columns are not read.
 
-    Both lookups are expressions over the row, so nothing is shuffled.
+    All is found by expressions over the row, so nothing is shuffled.
     """
-    by_sentence = F.create_map(*(x for name, sentence in SENTENCES.items() for x in (_normal(F.lit(sentence)), F.lit(name))))
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    names = {_words(sentence): name for name, sentence in SENTENCES.items()}
+    # Longest first, as one sentence may begin with another.
+    known = "|".join(s.replace(" ", _BETWEEN_WORDS) for s in sorted(names, key=len, reverse=True))
+    by_sentence = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    text = F.regexp_replace(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), _SENTENCE_ENDS, "\n\n")
+    lines = F.concat(F.lit("\n"), F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"))
+    found = F.regexp_extract_all(lines, F.lit(rf"\n ?({known})(?= ?\n)"), F.lit(1))
+    sentences = F.transform(found, lambda s: F.element_at(by_sentence, F.regexp_replace(s, r"\s+", " ")))
 
-    def known(breaks: str) -> Column:
-        return F.array_compact(F.transform(F.split(text, breaks), lambda s: F.try_element_at(by_sentence, _normal(s))))
-
-    ways = docs.select(F.col(id_col), known(_SENTENCE_ENDS).alias("_over_lines"), known(_SENTENCE_ENDS + r"|\n").alias("_in_lines"))
-    more = F.when(F.size("_in_lines") > F.size("_over_lines"), F.col("_in_lines")).otherwise(F.col("_over_lines"))
     told = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     named = [F.when(told.rlike(".*".join(f" {re.escape(s)} " for s in rule)), F.lit(licence)) for licence, rule in RULES]
-    return ways.select(F.col(id_col), more.alias("sentences")).withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))))
+    return docs.select(F.col(id_col), sentences.alias("sentences")).withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

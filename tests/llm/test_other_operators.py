@@ -140,6 +140,20 @@ def test_every_licence_is_found_by_its_wording(spark):
     assert not missed and PUBLISHED.keys() <= {licence for licence, _ in licences.RULES}
 
 
+def test_licences_in_wrapped_texts_comments_and_single_lines(spark):
+    """Made-up documents around the published wordings."""
+    mit = "Copyright (c) 2020 Jane Doe\n\n" + PUBLISHED["MIT"]
+    texts = {
+        "both": PUBLISHED["BSD-2-Clause"] + "\nwords without an end\nReleased under the MIT License.\n",
+        "comment": "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in mit.splitlines()) + " */",
+        "below a line": mit.replace("Doe\n\n", "Doe\n"),
+        "windows": mit.replace("\n", "\r\n"),
+        "in a sentence": "It is not released under the MIT License.",
+    }
+    got = {r.doc_id: r.licences for r in licences.licence_scan(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()}
+    assert got == {"both": ["BSD-2-Clause", "MIT"], "comment": ["MIT"], "below a line": ["MIT"], "windows": ["MIT"], "in a sentence": []}
+
+
 def test_shards_are_even_gapless_and_reproducible(spark, odd_docs):
     for rows in (0, 1, 2, 7, 1000):
         frame = spark.range(rows)
