@@ -6,19 +6,26 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterstream.llm.tables import table
+from meterstream.llm.tables import table, written
 from meterstream.llm.text_arrays import LETTERS, slices, word_hashes
 
 #: Labelled texts of either class that the classifier is fitted to, at most.
 SAMPLE = 4000
 #: A text is called toxic from this score on.
 TOXIC_FROM = 0.7
+#: The weight of the common threshold in a language's own, in labelled texts of the language's rarer class.
+COMMON_WEIGHT = 30
 
+#: The sample's parts, each of which is judged by a classifier fitted to the others.
+_FOLDS = 4
+#: Labelled texts are counted by the classifier's answer in steps of 1 / _STEPS.
+_STEPS = 64
 _BUCKETS, _DIMENSIONS, _FILTERS, _WIDTHS = 1 << 17, 8, 8, (1, 2, 3)
 _PADDING = max(_WIDTHS) - 1
 
@@ -131,31 +138,67 @@ def fit_classifier(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6,
     return model
 
 
-def _best_threshold(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
-    """The value from which on to call texts toxic so that the F1 measure is highest; halfway to the next lower value."""
-    order = np.argsort(-values, kind="stable")
-    hits, calls = np.cumsum((labels * weights)[order]), np.cumsum(weights[order])
-    f1 = 2 * hits / (calls + (labels * weights).sum())
-    f1[:-1][values[order][:-1] == values[order][1:]] = 0
-    best = int(f1.argmax())
-    return float(values[order][best : best + 2].mean())
+def _steps(logits: np.ndarray) -> np.ndarray:
+    return np.floor(np.clip(logits, -1000, 1000) * _STEPS).astype(np.int64)
+
+
+def _best_threshold(counts: pd.DataFrame) -> float:
+    """The answer from which on to call texts toxic so that the F1 measure is highest; halfway to the next lower answer.
+
+    ``counts`` has the number of ``texts`` and of ``toxic`` ones for each ``step``, in any number of rows.
+    """
+    by_step = counts.groupby("step")[["toxic", "texts"]].sum().sort_index(ascending=False)
+    f1 = 2 * by_step.toxic.cumsum() / (by_step.texts.cumsum() + by_step.toxic.sum())
+    best, steps = int(f1.to_numpy().argmax()), by_step.index.to_numpy()
+    lower = steps[best + 1] + 1 if best + 1 < len(steps) else steps[best]
+    return float(steps[best] + lower) / 2 / _STEPS
+
+
+def _language_thresholds(counts: pd.DataFrame, common: float) -> dict[str, float]:
+    """Each language's best threshold, drawn towards the common one the more, the fewer labelled texts show it."""
+    thresholds = {}
+    for lang, own in counts.groupby("lang"):
+        shown = min(own.toxic.sum(), (own.texts - own.toxic).sum())
+        thresholds[str(lang)] = float((shown * _best_threshold(own) + COMMON_WEIGHT * common) / (shown + COMMON_WEIGHT))
+    return thresholds
+
+
+def _counts(docs: DataFrame, labels: DataFrame, model: Classifier) -> pd.DataFrame:
+    """How many labelled texts of each language get which answer, and how many of them are toxic.
+
+    Texts are judged where they lie, and only the answers meet the labels.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in slices(batch.column(2)):
+                steps = _steps(shared.value.logits(*hashed_words(texts)))
+                yield pa.RecordBatch.from_arrays([*(c.slice(first, len(texts)) for c in batch.columns[:2]), pa.array(steps)], names=["doc_id", "lang", "step"])
+
+    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    judged = rows.mapInArrow(judge, T.StructType([*rows.schema.fields[:2], T.StructField("step", T.LongType())]))
+    return judged.join(labels, "doc_id").groupBy("lang", "step").agg(F.sum(F.col("toxic").cast("long")).alias("toxic"), F.count("*").alias("texts")).toPandas()
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[Classifier, dict[str, float]]:
     """A classifier of toxic texts, and each language's own threshold for its scores.
 
     ``docs`` has ``doc_id, text, lang``, ``labels`` has ``doc_id, toxic``. At
-    most ``sample`` texts of either class are used, drawn by a hash of their
-    id, in full; three of four fit the classifier, the rest set the thresholds.
-    Language serves for thresholds only, never for a score. Languages with
-    fewer than 30 toxic texts there keep ``TOXIC_FROM``. Without texts of both
-    classes, every score is the same and below it.
+    most ``sample`` texts of either class, drawn by a hash of their id, fit the
+    classifier. Thresholds come from all labelled texts: those outside the
+    sample are judged by the classifier, and each part of the sample by one
+    fitted to the other parts, so none is judged by what it was fitted to. The
+    classifier is the one fitted without the last part.
+    Language serves for thresholds only, never for a score. Where a language
+    has few labelled texts, its threshold stays near the common one,
+    ``TOXIC_FROM``. With too few texts of either class to fit every part's
+    classifier, every score is the same and below it.
     """
-    marked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id")
-    shares = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    marked = written(labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id"), "labelled")
     drawn = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
     # At most 2 * sample ids.
-    chosen = F.broadcast(drawn[0].union(drawn[1]))
+    chosen = F.broadcast(written(drawn[0].union(drawn[1]), "sample"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,26 +211,24 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[Cla
     known = sorted(rows.mapInArrow(hashed, "words binary, lang string, toxic int, id long").collect(), key=lambda r: (r["id"], r["words"]))
     texts = [np.frombuffer(r["words"], dtype=np.int32).reshape(-1, 2) for r in known]
     classes = np.array([r["toxic"] for r in known], dtype=np.int64)
-    for_fit = np.arange(len(known)) % 4 != 3
-    if len(np.unique(classes[for_fit])) < 2 or len(np.unique(classes[~for_fit])) < 2:
+    folds = np.unique([r["id"] for r in known], return_inverse=True)[1] % _FOLDS
+    if any(len(np.unique(classes[folds != k])) < 2 for k in range(_FOLDS)):
         zeros = np.zeros(_FILTERS * len(_WIDTHS), dtype=np.float32)
         tables = np.zeros((2, _BUCKETS + 1, _DIMENSIONS), dtype=np.float32)
         return Classifier(tables, [np.zeros((w, _DIMENSIONS, _FILTERS), dtype=np.float32) for w in _WIDTHS], zeros, zeros, -5.0), {}
-    model = fit_classifier([t for t, fit in zip(texts, for_fit) if fit], classes[for_fit])
 
-    rest = np.flatnonzero(~for_fit)
-    values = np.array([model.logits(texts[k], np.zeros(1, dtype=np.int64))[0] for k in rest])
-    truth, langs = classes[rest], np.array([known[k]["lang"] or "" for k in rest])
-    common = np.array([shares[k] / max(1, (classes == k).sum()) for k in (0, 1)])[truth]  # as frequent as among all labels
-    model.shift = _best_threshold(values, truth, common)
+    answers = np.zeros(len(known))
+    for fold in range(_FOLDS):
+        model = fit_classifier([t for t, own in zip(texts, folds) if own != fold], classes[folds != fold])
+        for k in np.flatnonzero(folds == fold):
+            answers[k] = model.logits(texts[k], np.zeros(1, dtype=np.int64))[0]
+    in_sample = pd.DataFrame({"lang": [r["lang"] for r in known], "step": _steps(answers), "toxic": classes, "texts": 1})
+    counts = pd.concat([in_sample, _counts(docs, marked.join(chosen, "doc_id", "left_anti"), model)])
+
+    model.shift = _best_threshold(counts)
     model.scale = 2.0
-    thresholds = {}
-    for lang in np.unique(langs):
-        own = langs == lang
-        if truth[own].sum() >= 30:
-            value = _best_threshold(values[own], truth[own], common[own])
-            thresholds[str(lang)] = float(1 / (1 + np.exp(-(model.scale * (value - model.shift) + np.log(TOXIC_FROM / (1 - TOXIC_FROM))))))
-    return model, thresholds
+    certain = np.log(TOXIC_FROM / (1 - TOXIC_FROM))
+    return model, {lang: float(1 / (1 + np.exp(-(model.scale * (value - model.shift) + certain)))) for lang, value in _language_thresholds(counts, model.shift).items()}
 
 
 def scored(docs: DataFrame, model: Classifier, thresholds: dict[str, float], id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -20,6 +20,14 @@ def test_toxicity_on_held_out_documents(spark, medium_dir):
     assert (toxic & called).sum() >= 0.75 * toxic.sum() and (toxic & called).sum() >= 0.9 * called.sum()
 
 
+def test_every_language_has_its_own_toxicity_threshold(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    langs = {r.lang for r in docs.join(labels, "doc_id").select("lang").distinct().collect()}
+    for sample in (60, toxicity.SAMPLE):
+        thresholds = toxicity.train(docs, labels, sample)[1]
+        assert thresholds.keys() == langs and len({*thresholds.values(), toxicity.TOXIC_FROM}) > len(langs) / 2
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     """Without labels of both classes nothing is rejected."""
     model, thresholds = toxicity.train(odd_docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))
