@@ -166,10 +166,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     intersection is at least ``percent`` % of their union; a class is all that
     links connect. Returns one row per input row: ``id_col``, ``n_shingles``,
     ``component_id`` (the smallest id of the class) and ``kept`` (true for the
-    row with that id).
+    text with that id).
 
     Null, empty and blank texts are linked with nothing. Rows with the same id
-    count as one text with several contents. Rows without an id join no class:
+    and different texts are each judged by their own text; their classes may
+    have the same smallest id, and one text of each is kept. Rows without an id join no class:
     their ``component_id`` is null and they are kept. Other columns of ``docs``
     are not read.
 
@@ -179,7 +180,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     each other by sketch, and the few close pairs by their full sets, so no
     link between classes is missed and copies never meet in all pairs.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    found = _classes(docs, id_col, text_col, words, percent)
+    return found.select(F.col("id.id").alias(id_col), "n_shingles", F.col("component_id.id").alias("component_id"), "kept")
+
+
+def _text_id(id_col: str, text_col: str) -> Column:
+    """What tells a text from all others, also from those with the same id; null without an id."""
+    return F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text")))
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str, words: int = 5, percent: int = 80) -> DataFrame:
+    """``near_duplicates`` with texts in place of ids: ``id``, ``n_shingles``, ``component_id`` and ``kept``."""
+    rows = docs.select(_text_id(id_col, text_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType
     schema = T.StructType(
         [
@@ -231,7 +243,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     named = groups.join(classes, groups["id"] == classes["node"], "left").select(*digests, F.coalesce("component", "id").alias("component_id"))
     return _with_class(signed.select("id", *digests), written(named, "set-classes")).select(
-        F.col("id").alias(id_col), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")
+        "id", "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")
     )
 
 
@@ -244,10 +256,10 @@ def _with_class(signed: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each class of ``near_duplicates``, and all columns. An id goes if no text under it is kept."""
-    found = near_duplicates(docs, id_col, text_col)
-    gone = found.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.bool_or("kept").alias("kept")).where("not kept").select(id_col)
-    return docs.join(written(gone, "near-duplicates"), id_col, "left_anti")
+    """``docs`` with one text of each class of ``near_duplicates``, and all columns."""
+    gone = _classes(docs, id_col, text_col).where("not kept").select(F.col("id.id").alias("_id"), F.col("id.text").alias("_text")).distinct()
+    same = (F.col(id_col) == F.col("_id")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("_text"))
+    return docs.join(written(gone, "near-duplicates"), same, "left_anti")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,15 @@ def test_near_duplicates_take_odd_rows(odd_docs, no_docs):
     assert all(r.kept and r.component_id is None for r in rows if r.doc_id is None)
     assert without_near_duplicates(odd_docs).columns == odd_docs.columns
     assert near_duplicates(no_docs).count() == without_near_duplicates(no_docs).count() == 0
+
+
+def test_each_text_of_a_repeated_id_is_judged_by_itself(spark):
+    """Made-up texts: those under 100 to 119 are near copies of others, and a text like no other has the same id."""
+    draw, rows = random.Random(5), []
+    for k in range(20):
+        text, other = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(100)) for _ in range(2))
+        rows += [(k, text), *draw.sample([(100 + k, text + " end"), (100 + k, other)], 2)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(frame).collect()}
+    assert got == {x for k in range(20) for x in ((k, k, True), (100 + k, k, False), (100 + k, 100 + k, True))}
+    assert {tuple(r) for r in without_near_duplicates(frame).collect()} == {r for r in rows if not r[1].endswith(" end")}
