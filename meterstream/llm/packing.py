@@ -47,23 +47,22 @@ def _fixed_pairs(counts: np.ndarray, capacity: int) -> Iterator[tuple[list[int],
 
 
 def _best_fits(counts: np.ndarray, capacity: int) -> Iterator[tuple[list[int], int]]:
-    """Sequences for what is left: the longest piece, then again and again the pieces that fit best."""
-    while counts.any():
-        left = counts.copy()
-        sizes, rest = [], capacity
-        while rest and len(fitting := np.flatnonzero(left[: rest + 1])):
-            size = int(fitting[-1])
-            if sizes:  # two pieces that fill the sequence fit better than the longest one
-                others = left[rest - fitting] > (2 * fitting == rest)
-                pairs = fitting[others & (fitting < rest)] if size != rest else fitting[:0]
-                size = int(pairs[-1]) if len(pairs) else size
-            sizes.append(size)
-            left[size] -= 1
-            rest -= size
-        used = np.bincount(sizes, minlength=len(counts))
-        times = int((counts[used > 0] // used[used > 0]).min())
-        counts -= used * times
-        yield sizes, times
+    """Sequences for what is left: from the longest piece down, each goes to the fullest open sequence that holds it."""
+    # By the room left in them, the open sequences: their pieces, and how many are alike.
+    opened: list[list[tuple[list[int], int]]] = [[] for _ in range(capacity + 1)]
+    for size in np.flatnonzero(counts)[::-1].tolist():
+        pieces = int(counts[size])
+        while pieces:
+            room = next((r for r in range(size, capacity) if opened[r]), capacity)
+            sizes, times = opened[room].pop() if opened[room] else ([], pieces)
+            each = min(room // size, pieces)  # a sequence just added to is the fullest as long as it has room
+            filled = min(times, pieces // each)
+            if times > filled and room < capacity:
+                opened[room].append((sizes, times - filled))
+            opened[room - each * size].append((sizes + [size] * each, filled))
+            pieces -= each * filled
+    for alike in opened:
+        yield from alike
 
 
 def pack_sizes(sizes: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:

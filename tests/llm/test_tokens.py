@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from meterstream.llm.bpe import BytePairs, Encoder, Words
 from meterstream.llm.encoding import encoded_texts
 from meterstream.llm.lexicon import Lexicon, compile_lexicon
-from meterstream.llm.packing import pack_sizes, packed_documents
+from meterstream.llm.packing import _best_fits, pack_sizes, packed_documents
 
 _FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 _parts = st.sampled_from(["'s", "'ll", "'", " ", "  ", "\n", "a", "B", "é", "Σ", "12", "!?", "中", "<|endoftext|>", "aaaa", "word"])
@@ -88,3 +88,18 @@ def test_every_piece_is_packed_once_and_well(sizes):
         at = next((k for k, filled in enumerate(first_fit) if filled + size <= 20), len(first_fit))
         first_fit[at:] = [size + (first_fit[at] if at < len(first_fit) else 0), *first_fit[at + 1 :]]
     assert used <= len(first_fit) + 1
+
+
+def test_pieces_go_to_the_fullest_sequence_that_holds_them():
+    """Placing pieces by their counts gives the same sequences as placing one after another."""
+    draw = np.random.default_rng(4)
+    for _ in range(50):
+        sizes = {int(size): int(draw.integers(1, 40)) for size in draw.integers(5, 60, 12)} | {1: 2}
+        rooms: list[int] = []
+        for size in sorted((s for s, n in sizes.items() for _ in range(n)), reverse=True):
+            room = min((r for r in rooms if r >= size), default=100)
+            if room in rooms:
+                rooms.remove(room)
+            rooms.append(room - size)
+        counts = np.bincount(list(sizes), list(sizes.values()), 101).astype(np.int64)
+        assert sorted(100 - sum(pattern) for pattern, times in _best_fits(counts, 100) for _ in range(times)) == sorted(rooms)
