@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from meterstream.llm.tables import ascii_lower, written
 
 #: Characters in a gram: the fewest, and the most.
-SHORTEST, LONGEST = 2, 6
+SHORTEST, LONGEST = 2, 7
 #: A gram that more words have is made longer.
 FREQUENT = 20
 #: Frequent grams in the dictionary, at most; more words raise ``FREQUENT`` instead.
@@ -33,9 +34,17 @@ def frequent_grams(words: DataFrame, longest: int = LONGEST, frequent: int = FRE
 
     All lengths are counted. With very many words the limit rises, so that there are never more than ``most`` grams.
     """
-    lengths = f"sequence({SHORTEST}, {longest})"
-    grams = words.select(F.explode(F.expr(f"flatten(transform({lengths}, k -> transform(sequence(1, greatest(1, char_length(word) - k + 1)), p -> substr(word, p, k))))")).alias("gram"))
-    counted = written(grams.groupBy("gram").agg(F.count("*").alias("n")), "gram-counts")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for word in batch.column(0).to_pylist():
+                for size in range(SHORTEST, longest + 1):
+                    found.update(word[at : at + size] for at in range(len(word) - size + 1))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["gram", "n"])
+
+    grams = words.select("word").mapInArrow(count, "gram string, n long")
+    counted = written(grams.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
     total = counted.agg(F.sum("n")).first()[0] or 0
     return counted.where(F.col("n") > max(frequent, total // most))
 
@@ -65,6 +74,8 @@ class Decomposer:
 
         An edit affects the grams that lie over its place and no others. So of
         the rarest grams, one more than an edit can affect at most are enough.
+        Where a gram repeats, an edit leaves its first or its last place alone,
+        if it leaves any.
         """
         grams = self.grams(word)
         cover = np.zeros(len(word) + 1, dtype=int)
@@ -73,15 +84,17 @@ class Decomposer:
             cover[at + len(gram)] -= 1
         affected = int(np.cumsum(cover).max())
         order = sorted(range(len(grams)), key=lambda at: (self.frequent.get(grams[at], 0), grams[at]))
-        # All places of the last gram belong to it.
+        places: dict[str, list[int]] = {}
+        for at, gram in enumerate(grams):
+            places.setdefault(gram, []).append(at)
         taken = {grams[at] for at in order[: affected + 1]}
-        return [(grams[at], at) for at in order if grams[at] in taken]
+        return [(gram, at) for gram in taken for at in {places[gram][0], places[gram][-1]}]
 
 
 def near_words(words: DataFrame, longest: int = LONGEST, frequent: int = FREQUENT) -> DataFrame:
     """All pairs ``word, near`` of different words that one inserted, deleted or replaced character turns into each other, in both orders.
 
-    ``words`` has distinct words of at least ``longest - 1`` characters in
+    ``words`` has distinct words of at least ``longest`` characters in
     ``word``. Each word is listed under the grams of its signature, with their
     places and its length; only words of the same list are compared.
     """
@@ -98,11 +111,14 @@ def near_words(words: DataFrame, longest: int = LONGEST, frequent: int = FREQUEN
             kinds = (pa.string(), pa.string(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["word", "gram", "place", "size"])
 
-    lists = written(marked.mapInArrow(sign, "word string, gram string, place int, size int"), "gram-lists")
+    # The edit lies behind a shared gram or before it, so the words agree up to its end or from its beginning on.
+    signed = marked.mapInArrow(sign, "word string, gram string, place int, size int")
+    up_to, from_on = (F.expr(f"xxhash64(substr(word, {part}))") for part in ("1, place + char_length(gram) - 1", "greatest(place, 1)"))
+    lists = written(signed.select("*", up_to.alias("up_to"), from_on.alias("from_on")), "gram-lists")
     # A replaced character leaves a gram's place; one more character before a gram moves it by one.
-    sought = lists.select("gram", F.col("word").alias("near"), F.expr("inline(transform(array(array(0, 0), array(0, 1), array(1, 1)), less -> struct(place - less[0] AS place, size - less[1] AS size)))"))
-    pairs = lists.join(sought, ["gram", "place", "size"]).where("word != near and levenshtein(word, near, 1) = 1 and (char_length(near) > size or word < near)")
-    pairs = pairs.select("word", "near").distinct()
+    sought = lists.select("gram", F.col("word").alias("near"), F.col("up_to").alias("near_up_to"), F.col("from_on").alias("near_from_on"), F.expr("inline(transform(array(array(0, 0), array(0, 1), array(1, 1)), less -> struct(place - less[0] AS place, size - less[1] AS size)))"))
+    alike = lists.join(sought, ["gram", "place", "size"]).where("(up_to = near_up_to or from_on = near_from_on) and word != near")
+    pairs = alike.where("levenshtein(word, near, 1) = 1 and (char_length(near) > size or word < near)").select("word", "near").distinct()
     return pairs.union(pairs.select("near", "word"))
 
 
@@ -130,10 +146,10 @@ def spelling_variants(words: DataFrame, word_col: str = "word", letters: int = 7
 
     Candidates come from an index of grams of variable length: frequent grams
     are made longer until they are rare, so that no list holds a large share of
-    the words. ``letters`` must be at least ``LONGEST - 1``.
+    the words. ``letters`` must be at least ``LONGEST``.
     """
-    if letters < LONGEST - 1:
-        raise ValueError(f"words must have {LONGEST - 1} letters or more, not {letters}")
+    if letters < LONGEST:
+        raise ValueError(f"words must have {LONGEST} letters or more, not {letters}")
     counted = words.select(F.col(word_col).cast("string").alias("word")).where(F.char_length("word") >= letters)
     counted = written(counted.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= occurrences), "words")
     near = near_words(counted.select("word")).join(counted.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
