@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterstream.llm.tables import ascii_lower, written
 
 #: Characters in a gram: the fewest, and the most.
-SHORTEST, LONGEST = 2, 7
+SHORTEST, LONGEST = 2, 6
 #: A gram that more words have is made longer.
 FREQUENT = 20
 #: Frequent grams in the dictionary, at most; more words raise ``FREQUENT`` instead.
@@ -111,14 +111,15 @@ def near_words(words: DataFrame, longest: int = LONGEST, frequent: int = FREQUEN
             kinds = (pa.string(), pa.string(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["word", "gram", "place", "size"])
 
+    lists = written(marked.mapInArrow(sign, "word string, gram string, place int, size int"), "gram-lists")
     # The edit lies behind a shared gram or before it, so the words agree up to its end or from its beginning on.
-    signed = marked.mapInArrow(sign, "word string, gram string, place int, size int")
-    up_to, from_on = (F.expr(f"xxhash64(substr(word, {part}))") for part in ("1, place + char_length(gram) - 1", "greatest(place, 1)"))
-    lists = written(signed.select("*", up_to.alias("up_to"), from_on.alias("from_on")), "gram-lists")
+    parts = [F.expr(f"hash(substr(word, {part}))") for part in ("1, place + char_length(gram) - 1", "greatest(place, 1)")]
+    listed = lists.select(F.xxhash64("gram", "place", "size").alias("key"), "word", *(part.alias(name) for part, name in zip(parts, ("up_to", "from_on"))))
     # A replaced character leaves a gram's place; one more character before a gram moves it by one.
-    sought = lists.select("gram", F.col("word").alias("near"), F.col("up_to").alias("near_up_to"), F.col("from_on").alias("near_from_on"), F.expr("inline(transform(array(array(0, 0), array(0, 1), array(1, 1)), less -> struct(place - less[0] AS place, size - less[1] AS size)))"))
-    alike = lists.join(sought, ["gram", "place", "size"]).where("(up_to = near_up_to or from_on = near_from_on) and word != near")
-    pairs = alike.where("levenshtein(word, near, 1) = 1 and (char_length(near) > size or word < near)").select("word", "near").distinct()
+    places = F.expr("explode(array(xxhash64(gram, place, size), xxhash64(gram, place, size - 1), xxhash64(gram, place - 1, size - 1)))")
+    sought = lists.select(places.alias("key"), F.col("word").alias("near"), *(part.alias(name) for part, name in zip(parts, ("near_up_to", "near_from_on"))))
+    alike = listed.join(sought, "key").where("(up_to = near_up_to or from_on = near_from_on) and word != near")
+    pairs = alike.where("levenshtein(word, near, 1) = 1 and (char_length(near) > char_length(word) or word < near)").select("word", "near").distinct()
     return pairs.union(pairs.select("near", "word"))
 
 
