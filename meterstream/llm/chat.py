@@ -8,7 +8,7 @@ from pyspark.sql import Window
 
 from meterstream.llm.tables import table, written
 
-#: Turns of one conversation that are ordered and joined together in one task.
+#: Turn numbers of one conversation whose hashes are added up together in one task.
 TURNS_IN_PART = 100
 
 
@@ -17,20 +17,25 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     A chat that is logged again after every answer leaves many snapshots, each
     the beginning of the next. ``turns`` has ``conv_id, turn, role, text``;
-    other columns are ignored. Every turn gets a hash of its number, role and
+    other columns are ignored. Every turn gets a hash of its place, role and
     text, and every beginning of a conversation the sum of these hashes up to
     there. A conversation whose whole sum is another's sum at an earlier turn
     than its last goes; of equal conversations the smallest ``conv_id`` stays.
 
-    Turns that repeat a row in full count once; turns with the same number
-    belong together. Null roles and texts differ from empty ones. Turns without
+    Only the order of turn numbers matters, so logs that count from different
+    numbers, or leave some out, are equal. Turns that repeat a row in full count
+    once; turns with the same number share their place. Null roles and texts differ from empty ones. Turns without
     a number come first, and turns without a ``conv_id`` form one conversation.
     """
     turns = turns.select("conv_id", "turn", "role", "text").distinct()
-    part = F.floor(F.coalesce("turn", F.lit(0)) / TURNS_IN_PART)
-    marked = (F.struct("turn", "role", "text"), F.struct("text", F.lit("again"), "role", "turn"))
+    part = F.coalesce(F.floor(F.col("turn") / TURNS_IN_PART), F.lit(-(2**62)))
+    ranked = turns.withColumn("part", part).withColumn("rank", F.dense_rank().over(Window.partitionBy("conv_id", "part").orderBy("turn")))
+    ranks = ranked.groupBy(F.col("conv_id").alias("of"), F.col("part").alias("of_part")).agg(F.max("rank").alias("ranks"))
+    ranks = ranks.withColumn("before", F.sum("ranks").over(Window.partitionBy("of").orderBy("of_part")) - F.col("ranks"))
+    placed = ranked.join(ranks, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))).withColumn("place", F.col("rank") + F.col("before"))
+    marked = (F.struct("place", "role", "text"), F.struct("text", F.lit("again"), "role", "place"))
     hashed = written(
-        turns.select("conv_id", "turn", part.alias("part"), *(F.xxhash64(m).cast("decimal(20,0)").alias(h) for m, h in zip(marked, "xy"))),
+        placed.select("conv_id", F.col("place").alias("turn"), "part", *(F.xxhash64(m).cast("decimal(20,0)").alias(h) for m, h in zip(marked, "xy"))),
         "turn-hashes",
     )
     in_order = Window.partitionBy("conv_id").orderBy("part")
@@ -55,14 +60,11 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def rendered_conversations(turns: DataFrame) -> DataFrame:
     """Conversations as text: ``<|im_start|>``, the role, a new line, the turn's text and ``<|im_end|>``, turn by turn.
 
-    Returns ``conv_id, part, turns, text``. A conversation of up to
-    ``TURNS_IN_PART`` turns is one row; a longer one is several, and its text
-    is theirs in the order of ``part``. A missing role is ``unknown``, a
-    missing text is empty.
+    Returns ``conv_id, turns, text``, one row for each conversation. A missing
+    role is ``unknown``, a missing text is empty.
     """
     line = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("unknown")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"))
-    part = F.floor(F.coalesce("turn", F.lit(0)) / TURNS_IN_PART)
-    grouped = turns.select("conv_id", part.alias("part"), F.struct("turn", line.alias("line")).alias("said")).groupBy("conv_id", "part")
+    grouped = turns.select("conv_id", F.struct("turn", line.alias("line")).alias("said")).groupBy("conv_id")
     lines = F.sort_array(F.collect_list("said"))
     return grouped.agg(F.count("*").alias("turns"), F.array_join(F.transform(lines, lambda said: said["line"]), "").alias("text"))
 

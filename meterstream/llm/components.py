@@ -13,8 +13,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     A large-star step links each node's larger neighbours to its smallest
     neighbour; a small-star step links the smaller ones and the node itself to
-    it. The steps alternate until they change nothing: then every node is
-    linked to its component's smallest node alone. Each step is a grouped
+    it. The steps alternate until every node is linked to its component's
+    smallest node alone. Each step is a grouped
     minimum, so a node with any number of links is spread over many tasks.
     Links that have a null end, or lead from a node to itself, are ignored.
     """
@@ -24,9 +24,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .distinct(),
         "links",
     )
-    before = None
-    while (now := _fingerprint(links)) != before:
-        before = now
+    while not _settled(links):
         links = written(_small_star(_large_star(links)), "links")
     return links.select("node", F.col("to").alias("component")).union(links.select("to", "to").distinct())
 
@@ -34,7 +32,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("to", "node"))
     nearest = with_group_minimum(both, ["node"], "to", "nearest")
-    return nearest.where("to > node").select(F.col("to").alias("node"), F.least("node", "nearest").alias("to")).distinct()
+    return nearest.where("to > node").select(F.col("to").alias("node"), F.least("node", "nearest").alias("to"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -43,7 +41,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(nearest.select("node", F.col("nearest").alias("to"))).distinct()
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Two numbers that tell one set of links from another, however its rows are ordered."""
-    mixed = F.xxhash64("node", "to").cast("decimal(20,0)")
-    return tuple(links.agg(F.count("*"), F.sum(mixed)).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is linked to one smaller node, and that one to no smaller one."""
+    ends = links.select(F.explode(F.array(F.struct("node", F.lit(1).alias("up"), F.lit(0).alias("down")), F.struct(F.col("to").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+    counts = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down"))
+    return not counts.where("up > 1 or (up = 1 and down = 1)").head(1)

@@ -70,12 +70,14 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are spread over many tasks. Of rows that repeat both, one is left.
     """
     result = exact_duplicates(docs, id_col, text_col)
-    kept = result.where("kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_kept_sha"))
+    kept = result.where("kept").select(F.struct(F.col(id_col).alias("id"), "text_sha256").alias("kept"))
     sha = F.sha2(ascii_lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), 256)
-    left = docs.withColumn("_sha", sha).join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_kept_sha")), "left_semi")
+    # Within a struct, no column name can clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), sha.alias("sha"))
+    left = rows.join(kept, F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("sha") == F.col("kept.text_sha256")), "left_semi")
     if result.groupBy(id_col, "text_sha256").count().where("count > 1").head(1):
-        left = left.dropDuplicates([id_col, "_sha"])
-    return left.drop("_sha")
+        left = left.dropDuplicates(["id", "sha"])
+    return left.select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

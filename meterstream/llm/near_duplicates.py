@@ -257,9 +257,10 @@ def _with_class(signed: DataFrame, named: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one text of each class of ``near_duplicates``, and all columns."""
-    gone = _classes(docs, id_col, text_col).where("not kept").select(F.col("id.id").alias("_id"), F.col("id.text").alias("_text")).distinct()
-    same = (F.col(id_col) == F.col("_id")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("_text"))
-    return docs.join(written(gone, "near-duplicates"), same, "left_anti")
+    gone = _classes(docs, id_col, text_col).where("not kept").select(F.struct("id.id", "id.text").alias("gone")).distinct()
+    rows = docs.select(F.struct("*").alias("row"))  # no name in it can clash with those of the other side
+    same = (F.col("row")[id_col] == F.col("gone.id")) & (F.xxhash64(F.col("row")[text_col].cast("string")) == F.col("gone.text"))
+    return rows.join(written(gone, "near-duplicates"), same, "left_anti").select("row.*")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

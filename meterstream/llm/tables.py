@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterstream.session import fresh_dir
@@ -29,12 +29,12 @@ def with_group_minimum(df: DataFrame, keys: list[str], value: str, name: str, pa
 
     Each group is first split into ``parts`` by a hash of ``value``. Minima are
     taken per part, then over the parts, and handed back part by part, so a key
-    that holds a large share of all rows is never gathered in one task.
+    that holds a large share of all rows is never gathered in one task. Rows are
+    dealt out once, for their part's minimum and for the group's.
     """
-    salted = df.withColumn("_part", F.pmod(F.xxhash64(value), F.lit(parts)).cast("int"))
-    parts_minimum = salted.groupBy(*keys, "_part").agg(F.min(value).alias(name))
-    minimum = parts_minimum.groupBy(*keys).agg(F.min(name).alias(name))
-    handed_back = parts_minimum.select(*keys, "_part").join(minimum, keys)
+    salted = df.withColumn("_part", F.pmod(F.xxhash64(value), F.lit(parts)).cast("int")).repartition(*keys, "_part")
+    minima = salted.groupBy(*keys, "_part").agg(F.min(value).alias(name))
+    handed_back = minima.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
     return salted.join(handed_back, [*keys, "_part"]).drop("_part")
 
 

@@ -195,6 +195,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[Cla
     ``TOXIC_FROM``. With too few texts of either class to fit every part's
     classifier, every score is the same and below it.
     """
+    docs, labels = docs.select("doc_id", "text", "lang"), labels.select("doc_id", "toxic")
     marked = written(labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id"), "labelled")
     drawn = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
     # At most 2 * sample ids.

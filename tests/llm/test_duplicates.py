@@ -92,3 +92,11 @@ def test_each_text_of_a_repeated_id_is_judged_by_itself(spark):
     got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(frame).collect()}
     assert got == {x for k in range(20) for x in ((k, k, True), (100 + k, k, False), (100 + k, 100 + k, True))}
     assert {tuple(r) for r in without_near_duplicates(frame).collect()} == {r for r in rows if not r[1].endswith(" end")}
+
+
+def test_columns_may_have_any_names(spark):
+    """Made-up rows whose other columns are named like those that the operators add."""
+    rows = [(1, "a b c d e f", 7, 8, 9, 10), (2, "A b c d e f", 7, 8, 9, 10), (3, "other", 7, 8, 9, 10)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, _id int, _text int, sha int, `row` int")
+    assert sorted(map(tuple, without_copies(frame).collect())) == rows[1:]
+    assert sorted(map(tuple, without_near_duplicates(frame).collect())) == [rows[0], rows[2]]

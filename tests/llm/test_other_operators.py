@@ -60,15 +60,16 @@ def test_top_products_equal_brute_force(spark):
 
 
 def test_longest_snapshots_are_rendered(spark):
-    """Made-up logs: 1 and 2 begin 3, 4 equals 3, 5 differs at its end, 6 has 250 turns."""
+    """Made-up logs: 1 and 2 begin 3, 4 equals 3, 5 differs at its end, 6 has 250 turns, 8 and 9 are 6 with other turn numbers, 9 in part."""
     said = ["hi", "hello", "how are you", "fine"]
     logs = {1: said[:1], 2: said[:3], 3: said, 4: said, 5: [*said[:2], "bye"], 6: [f"turn {k}" for k in range(250)]}
     rows = [(c, t, "user" if t % 2 == 0 else "assistant", text, "x") for c, turns in logs.items() for t, text in enumerate(turns)]
+    rows += [(c, 7 * r[1] - 40, *r[2:]) for c, most in ((8, 250), (9, 150)) for r in rows if r[0] == 6 and r[1] < most]
     rows += [rows[0], (7, None, None, None, "y"), (7, 1, None, "", "y")]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part string")
-    texts = {}
-    for r in chat.rendered_conversations(chat.maximal_conversations(frame)).orderBy("conv_id", "part").collect():
-        texts[r.conv_id] = texts.get(r.conv_id, "") + r.text
+    found = chat.rendered_conversations(chat.maximal_conversations(frame)).collect()
+    texts = {r.conv_id: r.text for r in found}
+    assert len(found) == len(texts)
     assert texts.keys() == {3, 5, 6, 7}
     assert texts[5] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n<|im_start|>user\nbye<|im_end|>\n"
     assert texts[6].count("<|im_start|>") == 250 and texts[6].index("turn 99") < texts[6].index("turn 100<")
@@ -134,6 +135,15 @@ modification, are permitted provided that the following conditions are met:
    and/or other materials provided with the distribution.
 """,
 }
+PUBLISHED["LGPL-3.0"] = PUBLISHED["GPL-3.0"].replace("GNU General", "GNU Lesser General", 1)
+PUBLISHED["MPL-2.0"] = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+PUBLISHED["ISC"] = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
 PUBLISHED["BSD-3-Clause"] = PUBLISHED["BSD-2-Clause"] + """
 3. Neither the name of the copyright holder nor the names of its
    contributors may be used to endorse or promote products derived from
@@ -144,8 +154,8 @@ PUBLISHED["BSD-3-Clause"] = PUBLISHED["BSD-2-Clause"] + """
 def test_every_licence_is_found_by_its_wording(spark):
     notices = [(licence, " ".join(licences.SENTENCES[s] for s in rule)) for licence, rule in licences.RULES]
     frame = spark.createDataFrame([*PUBLISHED.items(), *notices], "doc_id string, text string")
-    missed = [r for r in licences.licence_scan(frame).collect() if r.doc_id not in r.licences]
-    assert not missed and PUBLISHED.keys() <= {licence for licence, _ in licences.RULES}
+    wrong = [r for r in licences.licence_scan(frame).collect() if r.licences != [r.doc_id]]
+    assert not wrong and PUBLISHED.keys() <= {licence for licence, _ in licences.RULES}
 
 
 def test_licences_in_wrapped_texts_comments_and_single_lines(spark):
@@ -156,10 +166,13 @@ def test_licences_in_wrapped_texts_comments_and_single_lines(spark):
         "comment": "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in mit.splitlines()) + " */",
         "below a line": mit.replace("Doe\n\n", "Doe\n"),
         "windows": mit.replace("\n", "\r\n"),
+        "two licences": PUBLISHED["BSD-3-Clause"] + "\n\n" + PUBLISHED["BSD-2-Clause"],
+        "tag": "# SPDX-License-Identifier: Apache-2.0\n# SPDX-License-Identifier:MIT\ncode",
+        "library": "Words.\nThis library is licensed under the MIT License.",
         "in a sentence": "It is not released under the MIT License.",
     }
     got = {r.doc_id: r.licences for r in licences.licence_scan(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()}
-    assert got == {"both": ["BSD-2-Clause", "MIT"], "comment": ["MIT"], "below a line": ["MIT"], "windows": ["MIT"], "in a sentence": []}
+    assert got == {"both": ["BSD-2-Clause", "MIT"], "comment": ["MIT"], "below a line": ["MIT"], "windows": ["MIT"], "two licences": ["BSD-2-Clause", "BSD-3-Clause"], "tag": ["Apache-2.0", "MIT"], "library": ["MIT"], "in a sentence": []}
 
 
 def test_shards_are_even_gapless_and_reproducible(spark, odd_docs):
