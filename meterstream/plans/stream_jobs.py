@@ -35,6 +35,7 @@ from meterstream.streaming.monitoring import (
 )
 from meterstream.streaming.positions import first_deliveries
 from meterstream.streaming.state import committed_batches, read_state
+from meterstream.streaming.stats_state import read_household_stats, start_household_stats
 
 # Broker time at which the restart scenario stops the job.
 RESTART_AT = "2025-01-20 00:00:00"
@@ -259,8 +260,14 @@ def _merged_stream(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) ->
 
 
 def household_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-history statistics of every household, kept while the topic is consumed."""
-    return _merged_stream(spark, data_dir, ("household",)).stats().select(*STATS_COLUMNS)
+    """Whole-history statistics of every household, kept in the state of a stream over the topic."""
+    base = fresh_dir(spark, "household-stats")
+    topic, checkpoint = f"{base}/topic", f"{base}/checkpoint"
+    dump = topic_dump(spark, data_dir)
+    for part in arrival_slices(dump, arrival_cuts(dump, 3)):
+        append_messages(part, topic)
+        run_to_end(start_household_stats(read_messages(spark, topic, streaming=True), checkpoint, state_partitions(spark)))
+    return read_household_stats(spark, checkpoint).select(*STATS_COLUMNS)
 
 
 def hourly_voltage_job(spark: SparkSession, data_dir: str) -> DataFrame:

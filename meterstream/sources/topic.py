@@ -8,8 +8,11 @@ as a file stream. Each publish writes one new segment folder
 (``segment=<id>``), as a producer appends to a log, so a stream over the
 folder sees every publish once and in order. Publishing the same segment id
 again replaces that segment, which makes a retried publish harmless. Next to
-the data, ``_offsets`` keeps one row per partition and segment with the next
-free offset, so numbering new messages never rereads the topic.
+the data, ``_offsets`` is an index with one row per partition and segment: the
+first and last offset and the number of messages. New messages are numbered
+from it without rereading the topic, and streams check by it that they have got
+every message. A segment that a failed publish left without its entry gets one
+before the next is written, so no offset is ever given twice.
 """
 
 from __future__ import annotations
@@ -173,24 +176,49 @@ def _write_segment(out: DataFrame, destination: str, segment: str, format: str,
     # takes a few files at a time still meets each household's in order.
     out.repartition("partition").sortWithinPartitions("partition", "offset").write.mode("overwrite").format(format).options(**opts).save(path)
     written = spark.read.format(format).load(path)
-    summary = written.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
-    summary.coalesce(1).write.mode("overwrite").parquet(f"{destination}/_offsets/segment={segment}")
+    _write_index(written, destination, segment)
+
+
+def _write_index(written: DataFrame, destination: str, segment: str) -> None:
+    """Record which offsets of each partition a segment holds."""
+    ranges = written.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("messages"))
+    ranges.coalesce(1).write.mode("overwrite").parquet(f"{destination}/_offsets/segment={segment}")
+
+
+def _segments(spark: SparkSession, folder: str) -> set[str]:
+    """The ids of the complete segments in a folder."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/segment=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return {status.getPath().getParent().getName().removeprefix("segment=") for status in found or []}
 
 
 def has_messages(spark: SparkSession, destination: str) -> bool:
     """Whether anything was ever published to an offline topic."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{destination}/_offsets")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return bool(_segments(spark, destination))
+
+
+def complete_index(spark: SparkSession, destination: str) -> None:
+    """Give every segment without an entry in the offset index one, as a failed publish leaves it. For the topic's writer only."""
+    for segment in sorted(_segments(spark, destination) - _segments(spark, f"{destination}/_offsets")):
+        _write_index(spark.read.schema(TOPIC_SCHEMA).parquet(f"{destination}/segment={segment}"), destination, segment)
+
+
+def offset_index(spark: SparkSession, destination: str) -> DataFrame | None:
+    """The offsets in an offline topic: ``segment, partition, first, last, messages``, or None if it has no index."""
+    if not _segments(spark, f"{destination}/_offsets"):
+        return None
+    return spark.read.schema("segment string, partition int, first long, last long, messages long").parquet(f"{destination}/_offsets")
 
 
 def _next_offsets(spark: SparkSession, destination: str, exclude: str | None = None) -> DataFrame | None:
     """``partition, _next``: the first free offset of each partition, or None if empty."""
-    if not has_messages(spark, destination):
+    complete_index(spark, destination)
+    offsets = offset_index(spark, destination)
+    if offsets is None:
         return None
-    offsets = spark.read.parquet(f"{destination}/_offsets")
     if exclude is not None:
         offsets = offsets.where(F.col("segment") != F.lit(exclude))
-    return offsets.groupBy("partition").agg(F.max("_next").alias("_next"))
+    return offsets.groupBy("partition").agg((F.max("last") + 1).alias("_next"))
 
 
 def append_messages(
@@ -200,9 +228,14 @@ def append_messages(
 
     Used to load a dump of a topic (one row per delivered message) back into a
     folder: copies delivered twice collapse to one record per (partition,
-    offset), as the broker stores them.
+    offset), as the broker stores them, and messages up to the last offset that
+    the topic has of their partition are not written again.
     """
     from meterstream.functions.decoding import distinct_messages
 
+    segment = segment or new_segment()
     rows = distinct_messages(messages.select(*TOPIC_COLUMNS))
-    _write_segment(rows, destination, segment or new_segment(), format, {})
+    start = _next_offsets(messages.sparkSession, destination, exclude=segment)
+    if start is not None:
+        rows = rows.join(start, "partition", "left").where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))).select(*TOPIC_COLUMNS)
+    _write_segment(rows, destination, segment, format, {})

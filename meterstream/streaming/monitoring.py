@@ -12,6 +12,10 @@ read and one decode of each message). Each micro-batch is written with ``foreach
 batch replaces its own sub-folder, so a batch replayed after a failure
 overwrites what it wrote before and every result appears once; into Kafka,
 delivery is at least once.
+
+A topic folder must deliver each partition's messages in order. If a file is
+missing or comes late, the job stops with an error before it writes the results
+of that micro-batch.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from meterstream.functions.rendering import render_results
 from meterstream.functions.times import hour_label, with_watermark
 from meterstream.operators.statistics import seeded_max, seeded_min
 from meterstream.sources.topic import headers, read_messages
+from meterstream.streaming.positions import check_delivery
 from meterstream.streaming.running_state import running_fold
 
 RESULT = "result"
@@ -120,6 +125,8 @@ def _write_batch(job: MonitoringJob):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if job.source_format != "kafka":
+                check_delivery(batch, batch_id, job.topic, f"{job.checkpoint}/delivered")
             results = batch.where(F.col("kind") == RESULT).select(
                 F.lit(None).cast("binary").alias("key"),
                 "result",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from pathlib import Path
 
 import pytest
 from helpers import message, topic_frame
@@ -15,9 +16,11 @@ from meterstream.operators.stats_table import StatsTable, summarize
 from meterstream.operators.statistics import household_stats, running_stats
 from meterstream.plans import stream_jobs, topic_reports
 from meterstream.session import fresh_dir
-from meterstream.sources.topic import append_messages
+from meterstream.sources import topic as topics
+from meterstream.sources.topic import append_messages, publish, read_messages
 from meterstream.streaming.monitoring import MonitoringJob, read_quarantine, read_results, start_monitoring
 from meterstream.streaming.state import committed_batches, read_state
+from meterstream.streaming.stats_state import read_household_stats, start_household_stats
 
 
 def _job(spark):
@@ -231,3 +234,51 @@ def test_more_than_a_thousand_profiles(spark):
     profiles = spark.range(1500).selectExpr("concat('copy_', id) as household", "1d as offset_low", "2d as offset_high")
     rows = fan_out_households(tagged, profiles).collect()
     assert len(rows) == 1501 and all(231 <= r.voltage <= 232 for r in rows if r.copy)
+
+
+@pytest.mark.parametrize("comes_late", [False, True])
+def test_missing_or_late_file_stops_the_stream(spark, comes_late):
+    """The second of three arrivals is moved away before the stream reads the topic, or while it reads the third."""
+    job = _job(spark)
+    frames = _segments(spark)
+    for k, frame in enumerate(frames):
+        append_messages(frame, job.topic, segment=f"s{k}")
+    folder, aside = Path(job.topic) / "segment=s1", Path(f"{job.topic}-aside")
+    index, index_aside = Path(job.topic) / "_offsets" / "segment=s1", Path(f"{job.topic}-index-aside")
+    folder.rename(aside)
+    if comes_late:
+        index.rename(index_aside)
+        stream_jobs.run_to_end(start_monitoring(spark, job))
+        aside.rename(folder)
+        index_aside.rename(index)
+    with pytest.raises(Exception, match="a file is missing or came late"):
+        stream_jobs.run_to_end(start_monitoring(spark, job))
+
+
+def test_offsets_are_never_given_twice(spark, monkeypatch):
+    """A publish that ends between its messages and its index entry, and one after it."""
+    folder = fresh_dir(spark, "crash")
+    messages = topic_frame(spark, [message(household=f"h{k}") for k in range(40)]).select("key", "value")
+    publish(messages, folder, partitions=3)
+
+    def broken(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(topics, "_write_index", broken)
+        with pytest.raises(OSError):
+            publish(messages, folder, partitions=3)
+    publish(messages, folder, partitions=3)
+    rows = read_messages(spark, folder).groupBy("partition").agg(F.count("*").alias("n"), F.count_distinct("offset").alias("offsets"), F.max("offset").alias("last")).collect()
+    assert sum(r.n for r in rows) == 120 and all(r.n == r.offsets == r.last + 1 for r in rows)
+
+
+def test_statistics_go_on_from_the_checkpoint_alone(spark):
+    base = fresh_dir(spark, "stats-state")
+    frames = _segments(spark)
+    for frame in (frames[0], frames[0].unionByName(frames[1]), frames[2]):
+        append_messages(frame, f"{base}/topic")
+        stream_jobs.run_to_end(start_household_stats(read_messages(spark, f"{base}/topic", streaming=True), f"{base}/checkpoint", 3))
+    everything = decode_readings(frames[0].unionByName(frames[1]).unionByName(frames[2]), on_error="drop")
+    for seed in (True, False):
+        assert sorted(map(tuple, read_household_stats(spark, f"{base}/checkpoint", seed).collect())) == sorted(map(tuple, household_stats(everything, zero_seed=seed).collect()))
