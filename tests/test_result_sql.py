@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from meterstream.plans import events_readings, meter_loads, result_sql, stream_jobs, topic_reports, topic_upkeep
+from meterstream.plans import archive_jobs, events_readings, meter_loads, result_sql, stream_jobs, topic_reports, topic_upkeep
 
 TABLES = ("reading_messages", "meter_lines", "meter_files", "fanout_profiles", "lookup_keys", "events")
 
@@ -50,6 +50,14 @@ STREAM_PAIRS = {
     "result_stream_sink": (stream_jobs.result_stream_sink, result_sql.RESULT_STREAM_SINK_SQL),
     "hourly_voltage_job": (stream_jobs.hourly_voltage_job, result_sql.HOURLY_VOLTAGE_SQL),
     "meter_backfill_job": (topic_upkeep.meter_backfill_job, result_sql.MISSING_FILE_READINGS_SQL),
+    "reading_archive": (archive_jobs.reading_archive_job, archive_jobs.READING_ARCHIVE_SQL.format(readings=result_sql.DECODE_READINGS_SQL)),
+    "voltage_monitoring": (stream_jobs.voltage_monitoring_job, result_sql.MONITORING_RESULTS_SQL),
+    "monitoring_restart": (stream_jobs.voltage_monitoring_restart, result_sql.MONITORING_RESULTS_SQL),
+    "monitoring_replay": (topic_reports.monitoring_replay, result_sql.MONITORING_RESULTS_SQL),
+    "running_stats_stream": (stream_jobs.running_stats_stream, result_sql.RUNNING_STATS_SQL),
+    "state_snapshot_true_extremes": (stream_jobs.state_snapshot_true_extremes, result_sql.STATE_SNAPSHOT_TRUE_EXTREMES_SQL),
+    "stream_quarantine": (stream_jobs.stream_quarantine, result_sql.BAD_MESSAGE_QUARANTINE_SQL),
+    "household_stats_stream": (stream_jobs.household_stats_stream, result_sql.HOUSEHOLD_STATS_SQL),
     "reading_stream_source": (stream_jobs.reading_stream_source, result_sql.READING_STREAM_SOURCE_SQL),
 }
 
@@ -100,3 +108,22 @@ def test_stream_job_equals_result_sql(spark, ducks, which, name):
     got = _rows(job(spark, data_dir).collect())
     want = _rows(con.execute(sql).fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_daily_energy_equals_result_sql(spark, ducks, which):
+    """Sums of doubles may differ in their last bits, as their order is open."""
+    data_dir, con = ducks[which]
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in archive_jobs.daily_energy_job(spark, data_dir).collect()}
+    want = {r[:3]: r[3:] for r in con.execute(archive_jobs.DAILY_ENERGY_SQL.format(readings=result_sql.DECODE_READINGS_SQL)).fetchall()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)
+
+
+def test_statistics_as_of_the_first_batch(spark, small_dir):
+    """The earlier state has fewer readings of no household more, and lookups answer from it."""
+    early = {r.household: r.reading_count for r in stream_jobs.state_snapshot_at_batch(spark, small_dir).collect()}
+    final = {r.household: r.reading_count for r in topic_reports.household_voltage_stats(spark, small_dir).collect()}
+    assert early.keys() <= final.keys() and all(n <= final[k] for k, n in early.items()) and sum(early.values()) < sum(final.values())
+    answers = stream_jobs.lookup_households_as_of_batch(spark, small_dir).collect()
+    assert answers and all(r.found == (r.key in early) for r in answers)
