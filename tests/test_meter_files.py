@@ -12,8 +12,9 @@ import model
 from meterstream.functions.decoding import decode_readings
 from meterstream.operators.households import encode_readings, fan_out_households
 from meterstream.plans import meter_loads
-from meterstream.sources.meter_files import read_meter_files, scan
+from meterstream.sources.meter_files import read_landed_lines, read_meter_files, scan, scan_landed_lines
 from meterstream.sources.topic import publish, read_messages
+from meterstream.streaming.loader import start_file_scan
 
 HEADER = "date;time;global_active_power;global_reactive_power;voltage;global_intensity;sub_metering_1;sub_metering_2;sub_metering_3"
 
@@ -139,6 +140,35 @@ def test_read_meter_files_from_folder(spark, tmp_path):
     assert got == {("m/a.txt", 2), ("m/a.txt", 3), ("m/a.txt", 4), ("m/a.txt", 6), ("m/b.txt", 2)}
 
 
+def test_large_file_is_numbered_across_tasks(spark, tmp_path):
+    """One file of many blocks, a file without a final newline, an empty one, and one with blank lines."""
+    long = [HEADER] + [f"16/12/2006;17:58:00;{k};{'x' * (k % 50)}" for k in range(20_000)]
+    files = {"long.txt": "\n".join(long) + "\n", "short.txt": f"{HEADER}\n1;2", "empty.txt": "", "a +%é.txt": f"{HEADER}\n\n \r\n1;2;3\r\n\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        landed = read_landed_lines(spark, str(tmp_path))
+        assert landed.where("file_path = 'long.txt'").select("block").distinct().count() > 10
+        rows = scan_landed_lines(landed)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r.file_path, r.line_no): r.global_active_power for r in rows.collect()}
+    expected = {("long.txt", k + 2): str(k) for k in range(20_000)}
+    assert got == expected | {("short.txt", 2): None, ("a +%é.txt", 4): "3"}
+
+
+def test_file_scan_stream_reads_each_file_once(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    (tmp_path / "landing").mkdir()
+    for name, ls in FILES.items():
+        (tmp_path / "landing" / name).write_text("\n".join(ls) + "\n")
+        start_file_scan(spark, landing, "*", out, checkpoint, files_per_batch=1).awaitTermination()
+    scanned = sorted((r.file_path, r.line_no, r.voltage) for r in spark.read.parquet(out).collect())
+    assert scanned == sorted((r.file_path, r.line_no, r.voltage) for r in read_meter_files(spark, landing).collect())
+    assert [row[:2] for row in scanned] == [("a.txt", 2), ("a.txt", 3), ("a.txt", 4), ("a.txt", 6), ("b.txt", 2)]
+
+
 def test_file_running_stats_order(spark, small_dir):
     files = {r["file_path"]: r for r in pq.read_table(f"{small_dir}/meter_files.parquet").to_pylist()}
     scanned = model.scan_lines(pq.read_table(f"{small_dir}/meter_lines.parquet").to_pylist())
