@@ -6,9 +6,10 @@ topic is a folder of Parquet files with Kafka's columns (``key, value, topic,
 partition, offset, timestamp, timestampType``), which Spark reads as a table or
 as a file stream. Each publish writes one new segment folder
 (``segment=<id>``), as a producer appends to a log, so a stream over the
-folder sees every publish once and in order. Publishing the same segment id
-again replaces that segment, which makes a retried publish harmless. Next to
-the data, ``_offsets`` is an index with one row per partition and segment: the
+folder sees every publish once and in order. A segment that is there is never
+written again, which makes a retried publish harmless. The folder's file system
+must be able to rename folders and date files, as HDFS and local disks are. Next to
+the data, ``_offsets`` is an index with one row per partition and file: the
 first and last offset and the number of messages. New messages are numbered
 from it without rereading the topic, and streams check by it that they have got
 every message. A segment that a failed publish left without its entry gets one
@@ -110,12 +111,11 @@ def publish(
     Messages with the same key go to the same topic partition, in ``order``
     (columns of ``messages``), so each household's messages keep their order.
     For Kafka the connector assigns offsets. For a folder, each message gets
-    the next offset of its partition after those already in the folder; the
-    write is one Spark job whose files appear together when it commits, so a
-    failed publish leaves nothing behind. ``header_columns`` travel with each
+    the next offset of its partition after those already in the folder; all new
+    files appear together, so a failed publish adds no message. ``header_columns`` travel with each
     message as headers (for example the file and line a reading came from).
-    ``segment`` names the segment to write (a fresh one by default); writing
-    a segment id again replaces it with the same offsets. ``run``, a value
+    ``segment`` names the segment to write (a fresh one by default); if it is
+    there already, nothing is written. ``run``, a value
     that does not decrease along ``order`` (see ``operators.blocks.stretch``),
     lets a busy partition be numbered run by run in parallel;
     without it each partition is numbered in one task, as a broker appends
@@ -139,7 +139,9 @@ def publish(
         ordered.select(*sent).write.format("kafka").options(**opts).save()
         return segment
     spark = messages.sparkSession
-    start = _next_offsets(spark, destination, exclude=segment)
+    start = _next_offsets(spark, destination)
+    if segment in _segments(spark, destination):
+        return segment
     staged = messages.withColumn("partition", partition)
     ordering = [*order, "key"] if order else ["key"]
     if run is not None:
@@ -169,19 +171,36 @@ def publish(
 
 
 def _write_segment(out: DataFrame, destination: str, segment: str, format: str, opts: dict) -> None:
-    """Write one segment and record its next free offset per partition."""
+    """Write one segment and record which offsets it holds.
+
+    Files are cut by topic partition and offset, so many tasks write a busy
+    partition. They are written aside, dated in the order of their offsets, and
+    moved into the topic together: a stream takes files by date, so it meets each
+    partition's messages in order even if it takes a few files at a time.
+    """
     spark = out.sparkSession
-    path = f"{destination}/segment={segment}"
-    # All of a topic partition's new messages go into one file, so a stream that
-    # takes a few files at a time still meets each household's in order.
-    out.repartition("partition").sortWithinPartitions("partition", "offset").write.mode("overwrite").format(format).options(**opts).save(path)
-    written = spark.read.format(format).load(path)
-    _write_index(written, destination, segment)
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    aside, path = Path(f"{destination}/_new-{uuid.uuid4().hex}"), Path(f"{destination}/segment={segment}")
+    started = time.time_ns() // 1_000_000
+    ordered = out.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    ordered.write.format(format).options(**opts).save(aside.toString())
+
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = {file.getPath().getName(): file.getPath() for file in fs.globStatus(Path(aside, "part-*"))}
+    # Dates lie within the time of writing, so they follow those of earlier segments.
+    taken = time.time_ns() // 1_000_000 - started
+    for k, name in enumerate(sorted(files, key=lambda name: (int(name.split("-")[1]), name)), 1):
+        fs.setTimes(files[name], started + taken * k // len(files), -1)
+    if fs.exists(path) or not fs.rename(aside, path):
+        raise OSError(f"could not move {aside} to {path}")
+    _write_index(spark.read.format(format).load(path.toString()), destination, segment)
 
 
 def _write_index(written: DataFrame, destination: str, segment: str) -> None:
-    """Record which offsets of each partition a segment holds."""
-    ranges = written.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("messages"))
+    """Record which offsets of each partition the files of a segment hold."""
+    ranges = written.groupBy("partition", F.col("_metadata.file_name").alias("file")).agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("messages")
+    )
     ranges.coalesce(1).write.mode("overwrite").parquet(f"{destination}/_offsets/segment={segment}")
 
 
@@ -204,20 +223,18 @@ def complete_index(spark: SparkSession, destination: str) -> None:
 
 
 def offset_index(spark: SparkSession, destination: str) -> DataFrame | None:
-    """The offsets in an offline topic: ``segment, partition, first, last, messages``, or None if it has no index."""
+    """The offsets in each file of an offline topic: ``segment, partition, first, last, messages``, or None if it has no index."""
     if not _segments(spark, f"{destination}/_offsets"):
         return None
     return spark.read.schema("segment string, partition int, first long, last long, messages long").parquet(f"{destination}/_offsets")
 
 
-def _next_offsets(spark: SparkSession, destination: str, exclude: str | None = None) -> DataFrame | None:
+def _next_offsets(spark: SparkSession, destination: str) -> DataFrame | None:
     """``partition, _next``: the first free offset of each partition, or None if empty."""
     complete_index(spark, destination)
     offsets = offset_index(spark, destination)
     if offsets is None:
         return None
-    if exclude is not None:
-        offsets = offsets.where(F.col("segment") != F.lit(exclude))
     return offsets.groupBy("partition").agg((F.max("last") + 1).alias("_next"))
 
 
@@ -234,8 +251,10 @@ def append_messages(
     from meterstream.functions.decoding import distinct_messages
 
     segment = segment or new_segment()
+    start = _next_offsets(messages.sparkSession, destination)
+    if segment in _segments(messages.sparkSession, destination):
+        return
     rows = distinct_messages(messages.select(*TOPIC_COLUMNS))
-    start = _next_offsets(messages.sparkSession, destination, exclude=segment)
     if start is not None:
         rows = rows.join(start, "partition", "left").where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))).select(*TOPIC_COLUMNS)
     _write_segment(rows, destination, segment, format, {})

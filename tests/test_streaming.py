@@ -187,6 +187,27 @@ def test_many_small_micro_batches_lose_nothing(spark, small_dir):
     assert got == want
 
 
+def test_busy_partition_is_written_by_many_tasks_and_read_in_order(spark):
+    """One topic partition in many files, of which each micro-batch takes one; publishing a segment again adds nothing."""
+    job = _job(spark)
+    job = MonitoringJob(job.topic, job.results, job.quarantine, job.checkpoint, source_options=(("maxFilesPerTrigger", "1"),))
+    numbers = spark.range(400).select("id", F.lit("h1").cast("binary").alias("key"), F.format_string(message(voltage="%d"), "id").cast("binary").alias("value"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for segment, low in (("s0", 0), ("s1", 200), ("s1", 200)):
+            publish(numbers.where(f"id >= {low} and id < {low + 200}"), job.topic, order=("id",), partitions=3, segment=segment)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(list(Path(job.topic).glob("segment=*/part-*"))) == 6
+    stream_jobs.run_to_end(start_monitoring(spark, job))
+    rows = read_results(spark, job.results).orderBy("offset").select("offset", "average_voltage", "maximum_voltage").collect()
+    assert [tuple(r) for r in rows] == [(k, k / 2, float(k)) for k in range(400)]
+
+
 def test_household_that_changes_partition_loses_nothing(spark):
     before = topic_frame(spark, [message(voltage="230")] * 3, partition=7)
     after = topic_frame(spark, [message(voltage="240")] * 4, partition=3)
