@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import cache
 from pathlib import Path
 from typing import TYPE_CHECKING
 
@@ -87,6 +86,7 @@ class BytePairs:
         self.merged = merged
         keys, first = np.unique(left << 20 | right, return_index=True)
         self.ranks = HashTable(keys, first)
+        self.classes = character_classes()
         self.known: dict[int, bytes] = {}
 
     def encode(self, words: list[bytes]) -> list[np.ndarray]:
@@ -129,8 +129,7 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-@cache
-def _character_classes() -> np.ndarray:
+def character_classes() -> np.ndarray:
     """Letter, number, white space or other, for every code point, as the tokenizers library sees it."""
     classes = np.full(0x110000, _OTHER, dtype=np.uint8)
     blocks = ["".join(map(chr, range(a, a + 2048))) for a in range(0, 0x110000, 2048) if a != 0xD800]
@@ -147,14 +146,14 @@ class Words:
     ``kinds`` has the number of each word in order, ``counts`` the words of
     each text, and ``hashes`` a 64-bit hash for each number. With ``spaces``,
     white space belongs to words, as in " a"; without, it only divides them,
-    and each digit is a word.
+    and each digit is a word. ``classes`` is from ``character_classes``.
     """
 
-    def __init__(self, texts: list[str], spaces: bool):
+    def __init__(self, texts: list[str], spaces: bool, classes: np.ndarray):
         self.joined = "".join(texts)
         ends = np.cumsum([len(t) for t in texts])
         points = np.frombuffer((self.joined + "\0\0").encode("utf-32-le"), dtype="<u4")
-        starts, stops = _divided(points[:-2], ends, spaces)
+        starts, stops = _divided(points[:-2], ends, spaces, classes)
         self.counts = np.diff(np.searchsorted(starts, ends), prepend=0)
         hashes = hash_spans(points.view(np.uint8), starts * 4, (stops - starts) * 4)
         self.hashes, first, self.kinds = np.unique(hashes, return_index=True, return_inverse=True)
@@ -165,7 +164,7 @@ class Words:
         return [self.joined[a:b].encode("utf-8") for a, b in zip(self.starts[numbers].tolist(), self.stops[numbers].tolist())]
 
 
-def _divided(points: np.ndarray, ends: np.ndarray, spaces: bool) -> tuple[np.ndarray, np.ndarray]:
+def _divided(points: np.ndarray, ends: np.ndarray, spaces: bool, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where words start and stop.
 
     A word is a run of letters, of numbers or of other characters; 's, 't, 're,
@@ -176,7 +175,7 @@ def _divided(points: np.ndarray, ends: np.ndarray, spaces: bool) -> tuple[np.nda
     size = len(points)
     if not size:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    kind = np.append(_character_classes()[points], _OTHER)
+    kind = np.append(classes[points], _OTHER)
     first = np.zeros(size + 1, dtype=bool)
     first[0] = first[ends] = True
     start = first.copy()
@@ -239,7 +238,7 @@ class Encoder:
         special = {k: self.pairs.special[p] for k, p in enumerate(parts) if p in self.pairs.special}
         plain = ["" if k in special else p for k, p in enumerate(parts)]
         composed = bool(self.pairs.word_end)
-        words = Words([lower_composed(p) for p in plain] if composed else plain, spaces=not composed)
+        words = Words([lower_composed(p) for p in plain] if composed else plain, spaces=not composed, classes=self.pairs.classes)
         ids, kinds, at, encoded = self._ids(words), words.kinds.tolist(), 0, []
         for k, n in enumerate(words.counts.tolist()):
             encoded.append(special[k].to_bytes(4, "little") if k in special else b"".join([ids[w] for w in kinds[at : at + n]]))

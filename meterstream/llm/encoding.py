@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from meterstream.llm.bpe import BytePairs, Encoder
 from meterstream.llm.lexicon import Lexicon, compile_lexicon
-from meterstream.llm.tables import table, written
+from meterstream.llm.tables import sent_to_tasks, table, written
 from meterstream.llm.text_arrays import slices
 
 #: Words in the lexicon, and letters that each may have; all others are merged when they occur.
@@ -60,10 +60,10 @@ def encoded_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
     path = os.path.join(SparkFiles.getRootDirectory(), name)
     compile_lexicon(words, Encoder(pairs).encode(words), path)
     context.addFile(path)
-    shared = context.broadcast(pairs)
+    shared = sent_to_tasks(docs.sparkSession, pairs)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = shared.value
+        pairs = shared()
         encoder = Encoder(pairs, Lexicon(SparkFiles.get(name)))
         for batch in batches:
             for first, texts in slices(batch.column(1)):

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import types as T
 
 from meterstream.llm.bpe import BytePairs, Encoder
-from meterstream.llm.tables import table, written
+from meterstream.llm.tables import sent_to_tasks, table, written
 from meterstream.llm.text_arrays import slices
 
 
@@ -109,11 +109,11 @@ def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
     partition, and the numbers lead each to its place; texts are never moved.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(BytePairs(tokenizer))
+    pairs = sent_to_tasks(spark, BytePairs(tokenizer))
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, run, numbers = Encoder(shared.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        encoder, run, numbers = Encoder(pairs()), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for first, texts in slices(batch.column(1)):
                 names, rows = batch.column(0).slice(first, len(texts)), []

@@ -71,19 +71,20 @@ def shuffled_shards(df: DataFrame, shards: int, seed: int = 0, name_shard: str =
     rows = df.count()
     columns = [F.col(f"`{c}`") for c in df.columns if c not in (name_shard, name_slot)]
     blocks = max(1, rows // BLOCK_ROWS)
-    held = df.select(*columns).withColumn("_key", F.xxhash64(*columns)).withColumn("_block", F.pmod("_key", F.lit(blocks)))
-    before = held.groupBy("_block").agg(F.count("*").alias("_rows"))
-    before = before.select("_block", (F.sum("_rows").over(Window.orderBy("_block")) - F.col("_rows")).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_block").orderBy("_key", *columns))
-    numbered = held.withColumn("_place", within - 1).join(before, "_block").withColumn("_place", F.col("_place") + F.col("_before"))
+    # Within a struct, no column name can clash with those used here.
+    held = df.select(F.struct(*columns).alias("row"), F.xxhash64(*columns).alias("key")).withColumn("block", F.pmod("key", F.lit(blocks)))
+    before = held.groupBy("block").agg(F.count("*").alias("rows"))
+    before = before.select("block", (F.sum("rows").over(Window.orderBy("block")) - F.col("rows")).alias("before"))
+    within = F.row_number().over(Window.partitionBy("block").orderBy("key", "row"))
+    numbered = held.withColumn("place", within - 1).join(before, "block").withColumn("place", F.col("place") + F.col("before"))
     halves, steps = _halves(rows), _longest_walk(spark, max(rows, 1), seed)
     place = F.aggregate(
         F.sequence(F.lit(1), F.lit(steps)),
-        _permuted(F.col("_place"), halves, seed),
+        _permuted(F.col("place"), halves, seed),
         lambda at, _: F.when(at < rows, at).otherwise(_permuted(at, halves, seed)),
     )
-    placed = numbered.withColumn("_place", place)
-    return placed.select(*columns, (F.col("_place") % shards).cast("int").alias(name_shard), F.floor(F.col("_place") / shards).alias(name_slot))
+    placed = numbered.select("row", place.alias("place"))
+    return placed.select("row.*", (F.col("place") % shards).cast("int").alias(name_shard), F.floor(F.col("place") / shards).alias(name_slot))
 
 
 def text_size(text: Column) -> Column:

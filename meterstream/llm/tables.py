@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from typing import Any
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +29,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_to_tasks(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast ``value``, and return the function by which tasks get it.
+
+    An ordinary broadcast names the classes of its objects, which executors
+    without this package cannot load; here the classes travel along. A Python
+    worker loads the value once and keeps it from one task to the next.
+    """
+    sent = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def received() -> Any:
+        held = sent.value
+        if "pickled" in held:
+            held["value"] = pickle.loads(held.pop("pickled"))
+        return held["value"]
+
+    return received
+
+
 def with_group_minimum(df: DataFrame, keys: list[str], value: str, name: str, parts: int = 64) -> DataFrame:
     """Add ``name``: the smallest ``value`` among the rows that share ``keys`` (which are never null here).
 

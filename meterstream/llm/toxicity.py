@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterstream.llm.tables import table, written
+from meterstream.llm.tables import sent_to_tasks, table, written
 from meterstream.llm.text_arrays import LETTERS, slices, word_hashes
 
 #: Labelled texts of either class that the classifier is fitted to, at most.
@@ -168,12 +168,13 @@ def _counts(docs: DataFrame, labels: DataFrame, model: Classifier) -> pd.DataFra
 
     Texts are judged where they lie, and only the answers meet the labels.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = sent_to_tasks(docs.sparkSession, model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = shared()
         for batch in batches:
             for first, texts in slices(batch.column(2)):
-                steps = _steps(shared.value.logits(*hashed_words(texts)))
+                steps = _steps(classifier.logits(*hashed_words(texts)))
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, len(texts)) for c in batch.columns[:2]), pa.array(steps)], names=["doc_id", "lang", "step"])
 
     rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
@@ -238,12 +239,13 @@ def scored(docs: DataFrame, model: Classifier, thresholds: dict[str, float], id_
     Null and empty texts get the score of a text without words. Rows of unknown
     or no language are judged by ``TOXIC_FROM``. Other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = sent_to_tasks(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = shared()
         for batch in batches:
             for first, texts in slices(batch.column(2)):
-                scores = shared.value.scores(*hashed_words(texts)).astype(np.float64)
+                scores = classifier.scores(*hashed_words(texts)).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, len(texts)) for c in batch.columns[:2]), pa.array(scores)], names=["id", "lang", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
@@ -256,15 +258,16 @@ def scored(docs: DataFrame, model: Classifier, thresholds: dict[str, float], id_
 
 def without_toxic(docs: DataFrame, model: Classifier, thresholds: dict[str, float], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose texts are not rejected, with all their columns; judged as in ``scored``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = sent_to_tasks(docs.sparkSession, model)
     text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = shared()
         for batch in batches:
             for first, texts in slices(batch.column(text_at)):
                 rows = batch.slice(first, len(texts))
                 least = np.array([thresholds.get(lang, TOXIC_FROM) for lang in rows.column(lang_at).to_pylist()])
-                yield rows.filter(pa.array(shared.value.scores(*hashed_words(texts)) < least))
+                yield rows.filter(pa.array(classifier.scores(*hashed_words(texts)) < least))
 
     return docs.mapInArrow(accept, docs.schema)
 

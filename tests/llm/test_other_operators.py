@@ -182,6 +182,8 @@ def test_shards_are_even_gapless_and_reproducible(spark, odd_docs):
         assert sorted(slot * 3 + shard for _, shard, slot in got) == list(range(rows))
         assert got == sorted((r.id, r.shard, r.slot) for r in sharding.shuffled_shards(frame.repartition(5), 3, seed=rows).collect())
     assert sharding.shuffled_shards(odd_docs, 4).select("shard", "slot").distinct().count() == odd_docs.count()
+    clashing = spark.range(9).selectExpr("id as _key", "id as key", "id as row", "id as place", "id as block", "-id as slot")
+    assert {r[:5] for r in sharding.shuffled_shards(clashing, 2).collect()} == {(k,) * 5 for k in range(9)}
 
 
 def test_pipeline_keeps_columns_and_packs_the_rest(spark, small_dir):

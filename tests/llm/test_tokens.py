@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from meterstream.llm.bpe import BytePairs, Encoder, Words
+from meterstream.llm.bpe import BytePairs, Encoder, Words, character_classes
 from meterstream.llm.encoding import encoded_texts
 from meterstream.llm.lexicon import Lexicon, compile_lexicon
 from meterstream.llm.packing import _best_fits, pack_sizes, packed_documents
@@ -36,7 +36,7 @@ def test_ids_equal_the_tokenizers_library(tokenizers_dir, name):
 def test_lexicon_holds_its_words_and_no_others(tmp_path):
     words = ["walk", "walks", "talk", "talks", "walking", "é", "a"]
     compile_lexicon(words, [np.array([k, k + 1], "<u4").tobytes() for k in range(len(words))], str(tmp_path / "lexicon"))
-    asked = Words(["walks tal é talkings talks a walkin"], spaces=False)
+    asked = Words(["walks tal é talkings talks a walkin"], spaces=False, classes=character_classes())
     found = dict(zip(asked.texts(np.arange(len(asked.hashes))), Lexicon(str(tmp_path / "lexicon")).find(asked)))
     known = {k.decode(): np.frombuffer(v, "<u4").tolist() for k, v in found.items() if v}
     assert known == {"walks": [1, 2], "é": [5, 6], "talks": [3, 4], "a": [6, 7]}
