@@ -26,6 +26,7 @@ from meterstream.plans.tables import table, topic_dump
 from meterstream.schemas import RUNNING_COLUMNS, STATS_COLUMNS
 from meterstream.session import fresh_dir, use_utc
 from meterstream.sources.topic import append_messages, read_messages
+from meterstream.streaming.lookup_table import LookupTable
 from meterstream.streaming.monitoring import (
     MonitoringJob,
     read_quarantine,
@@ -168,19 +169,21 @@ def answers_while_running(spark: SparkSession, data_dir: str, cuts: list) -> lis
     """Answers to every lookup request, read from the state of one running stream.
 
     The topic dump arrives in slices, cut at broker times. After each slice has
-    been consumed and committed, the requests are answered from the state and
-    the answers stored, while the stream stays active.
+    been consumed and committed, a lookup table takes in the households that
+    changed, and the requests are answered from it, while the stream stays active.
     """
     base = fresh_dir(spark, "live")
     job = MonitoringJob(f"{base}/topic", f"{base}/results", f"{base}/quarantine", f"{base}/checkpoint", state_partitions=state_partitions(spark))
     requests = table(spark, data_dir, "lookup_keys").select("request_id", "key")
+    table_of_state = LookupTable(spark, job.checkpoint, f"{base}/lookups")
     query, answers = None, []
     try:
         for number, part in enumerate(arrival_slices(topic_dump(spark, data_dir), cuts), 1):
             append_messages(part, job.topic)
             query = query or start_monitoring(spark, job, available_now=False)
             query.processAllAvailable()
-            answered = lookup_households(read_state(spark, job.checkpoint), requests)
+            table_of_state.refresh()
+            answered = lookup_households(table_of_state.stats(), requests)
             answered.write.parquet(f"{base}/answers/{number}")
             if not query.isActive:
                 raise RuntimeError("the stream ended before its state was read")

@@ -37,6 +37,9 @@ from meterstream.streaming.running_state import running_fold
 RESULT = "result"
 REJECT = "reject"
 
+# Each micro-batch saves only its changes, which lookups then read.
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 OUTPUT_COLUMNS = (
@@ -179,17 +182,20 @@ def start_stream(spark: SparkSession, writer, partitions: int | None) -> Streami
     the session's settings when it starts, so they are changed only around
     ``start`` and the caller's session is left as it was.
     """
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB, CHANGELOG: "true"}
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         return writer.start()
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def read_results(spark: SparkSession, results: str) -> DataFrame:

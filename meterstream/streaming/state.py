@@ -34,6 +34,14 @@ def read_raw_state(spark: SparkSession, checkpoint: str, batch_id: int | None =
     return raw.where("key.rejected_in is null").select(F.col("key.household").alias("household"), "value.groupState.*")
 
 
+def read_state_changes(spark: SparkSession, checkpoint: str, first: int, last: int) -> DataFrame:
+    """What micro-batches ``first`` to ``last`` wrote to the state: ``batch_id``, ``household`` and the stored fields."""
+    reader = spark.read.format("statestore").option("operatorId", str(_operator_id(spark, checkpoint, FOLD_OPERATOR)))
+    feed = reader.option("readChangeFeed", "true").option("changeStartBatchId", str(first)).option("changeEndBatchId", str(last)).load(checkpoint)
+    written = feed.where("change_type = 'update' and key.rejected_in is null")
+    return written.select("batch_id", F.col("key.household").alias("household"), "value.groupState.*")
+
+
 def read_state(
     spark: SparkSession, checkpoint: str, batch_id: int | None = None, zero_seed: bool = True
 ) -> DataFrame:
@@ -44,7 +52,11 @@ def read_state(
     ``zero_seed=False``. ``batch_id`` reads the state as it stood after that
     committed micro-batch, as far back as the checkpoint keeps it.
     """
-    raw = read_raw_state(spark, checkpoint, batch_id)
+    return with_statistics(read_raw_state(spark, checkpoint, batch_id), zero_seed)
+
+
+def with_statistics(raw: DataFrame, zero_seed: bool = True) -> DataFrame:
+    """Statistics columns from the stored fields of the state."""
     return raw.select(
         "household",
         "voltage_sum",
