@@ -357,3 +357,20 @@ FROM accepted a
 WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.household = a.household AND k.event_time = a.event_time)
 QUALIFY row_number() OVER (PARTITION BY household, event_time ORDER BY modified_at, file_path, line_no) = 1
 """
+
+#: Running statistics that go on from the readings only the meter files have.
+WARM_START_SQL = f"""
+WITH history AS (
+  SELECT household, sum(voltage) AS total, count(*) AS n, min(voltage) AS low, max(voltage) AS high
+  FROM ({MISSING_FILE_READINGS_SQL}) GROUP BY household
+), readings AS ({DECODE_READINGS_SQL}), running AS (
+  SELECT r."partition", r."offset", r.household, strftime(r.event_time, '%Y-%m-%d %H:00:00') AS hour,
+    coalesce(any_value(h.n) OVER w, 0) + count(*) OVER w AS reading_count,
+    coalesce(any_value(h.total) OVER w, 0) + sum(r.voltage) OVER w AS total,
+    least(0.0, any_value(h.low) OVER w, min(r.voltage) OVER w) AS minimum_voltage,
+    greatest(0.0, any_value(h.high) OVER w, max(r.voltage) OVER w) AS maximum_voltage
+  FROM readings r LEFT JOIN history h USING (household)
+  WINDOW w AS (PARTITION BY r.household ORDER BY r."partition", r."offset")
+)
+SELECT "partition", "offset", household, hour, reading_count, total / reading_count AS average_voltage, minimum_voltage, maximum_voltage FROM running
+"""

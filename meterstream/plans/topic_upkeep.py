@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from meterstream.functions.decoding import decode_readings, distinct_messages, json_fields, parse_date_time
 from meterstream.operators.blocks import stretch
 from meterstream.operators.households import encode_readings, message_value
-from meterstream.plans.meter_loads import PUBLISH_ORDER, accepted_lines
-from meterstream.plans.stream_jobs import RESTART_AT, run_to_end, state_partitions
+from meterstream.operators.stats_table import finish, summarize
+from meterstream.plans.meter_loads import PUBLISH_ORDER, accepted_lines, file_readings
+from meterstream.plans.stream_jobs import RESTART_AT, arrival_cuts, arrival_slices, run_to_end, state_partitions
 from meterstream.plans.tables import topic_dump
 from meterstream.schemas import MEASURES, METER_FIELDS
 from meterstream.session import fresh_dir, stored
@@ -73,17 +74,24 @@ def topic_resize_job(spark: SparkSession, data_dir: str, partitions: int = 20) -
     )
 
 
+def missing_readings(lines: DataFrame, known: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The ``lines`` whose household and time no reading of ``known`` has: ``household`` and the columns ``keep``.
+
+    Of lines with the same household and time, the first in publishing order is taken.
+    """
+    moment = ["household", "event_time"]
+    first = F.min(F.struct(*PUBLISH_ORDER, *keep)).alias("line")
+    return lines.join(known.select(*moment), moment, "left_anti").groupBy(*moment).agg(first).select("household", "line.*")
+
+
 def publish_missing(lines: DataFrame, topic: str) -> str:
     """Publish the meter lines whose household and time no valid message of ``topic`` has.
 
-    Of lines with the same household and time, the first in publishing order is
-    taken. Returns the id of the segment written, which is empty when nothing is missing.
+    Returns the id of the segment written, which is empty when nothing is missing.
     """
-    moment = ["household", "event_time"]
-    known = decode_readings(read_messages(lines.sparkSession, topic), on_error="drop").select(*moment)
-    missing = lines.withColumn("event_time", parse_date_time(F.col("date"), F.col("time"))).join(known, moment, "left_anti")
-    first = missing.groupBy(*moment).agg(F.min(F.struct(*PUBLISH_ORDER, *METER_FIELDS)).alias("line"))
-    messages = encode_readings(first.select("household", "line.*"))
+    known = decode_readings(read_messages(lines.sparkSession, topic), on_error="drop")
+    timed = lines.withColumn("event_time", parse_date_time(F.col("date"), F.col("time")))
+    messages = encode_readings(missing_readings(timed, known, METER_FIELDS))
     return publish(messages, topic, order=PUBLISH_ORDER, header_columns=("file_path", "line_no"), run=stretch(PUBLISH_ORDER))
 
 
@@ -108,6 +116,34 @@ def meter_backfill_job(spark: SparkSession, data_dir: str, topic: str | None = N
     )
 
 
+def warm_started_job(spark: SparkSession, data_dir: str, slices: int = 2) -> MonitoringJob:
+    """A monitoring job whose state began with the readings that only landed meter files have.
+
+    They are summed up per household and not published. The topic then arrives
+    in ``slices``, and the job resumes from its checkpoint for each.
+    """
+    base = fresh_dir(spark, "warm-start")
+    job = MonitoringJob(
+        f"{base}/topic", f"{base}/results", f"{base}/quarantine", f"{base}/checkpoint", state_partitions=state_partitions(spark), history=f"{base}/history"
+    )
+    dump = topic_dump(spark, data_dir)
+    missing = missing_readings(file_readings(spark, data_dir), decode_readings(dump, on_error="drop"), ("voltage",))
+    totals = finish(summarize(missing), zero_seed=False)
+    totals.select(
+        "household", "voltage_sum", "reading_count", F.col("minimum_voltage").alias("voltage_min"), F.col("maximum_voltage").alias("voltage_max")
+    ).write.parquet(job.history)
+    for part in arrival_slices(dump, arrival_cuts(dump, slices)):
+        append_messages(part, job.topic)
+        run_to_end(start_monitoring(spark, job))
+    return job
+
+
+def monitoring_warm_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running results of every message of the topic, counted on from the history in landed meter files."""
+    results = read_results(spark, warm_started_job(spark, data_dir).results)
+    return results.select("partition", "offset", "household", "hour", "reading_count", "average_voltage", "minimum_voltage", "maximum_voltage")
+
+
 def corrected_value(value: Column, key: Column) -> Column:
     """A message value without the faults that have a known remedy; null when it is no JSON object.
 

@@ -32,7 +32,7 @@ from meterstream.functions.times import hour_label, with_watermark
 from meterstream.operators.statistics import seeded_max, seeded_min
 from meterstream.sources.topic import headers, read_messages
 from meterstream.streaming.positions import check_delivery
-from meterstream.streaming.running_state import running_fold
+from meterstream.streaming.running_state import HISTORY_SCHEMA, running_fold
 
 RESULT = "result"
 REJECT = "reject"
@@ -48,6 +48,7 @@ OUTPUT_COLUMNS = (
     "offset",
     "household",
     "hour",
+    "reading_count",
     "average_voltage",
     "minimum_voltage",
     "maximum_voltage",
@@ -68,7 +69,9 @@ class MonitoringJob:
     offsets and the per-household state. ``state_partitions`` fixes the
     number of state partitions when the checkpoint is new (a checkpoint keeps
     the number it was started with); by default the session's shuffle
-    partition count is used.
+    partition count is used. ``history`` is a folder of statistics per household
+    (``running_state.HISTORY_SCHEMA``) that a new checkpoint starts with; it is
+    counted once, and the job keeps naming it when it resumes.
     """
 
     topic: str
@@ -82,9 +85,12 @@ class MonitoringJob:
     watermark_delay: str = "10 seconds"
     zero_seed: bool = True
     state_partitions: int | None = None
+    history: str | None = None
 
 
-def monitoring_stream(messages: DataFrame, watermark_delay: str = "10 seconds", zero_seed: bool = True) -> DataFrame:
+def monitoring_stream(
+    messages: DataFrame, watermark_delay: str = "10 seconds", zero_seed: bool = True, history: DataFrame | None = None
+) -> DataFrame:
     """Results and rejected messages of a message stream, tagged by ``kind``.
 
     Every message is read and decoded once; valid and rejected messages go
@@ -92,7 +98,7 @@ def monitoring_stream(messages: DataFrame, watermark_delay: str = "10 seconds",
     readings and passes the rejected ones through untouched.
     """
     decoded = with_watermark(decode_readings(messages, on_error="flag"), watermark_delay)
-    folded = running_fold(decoded, with_rejects=True)
+    folded = running_fold(decoded, with_rejects=True, history=history)
     valid = F.col("error").isNull()
     rows = render_results(
         folded.select(
@@ -100,6 +106,7 @@ def monitoring_stream(messages: DataFrame, watermark_delay: str = "10 seconds",
             "offset",
             "household",
             hour_label(F.timestamp_seconds("event_second")).alias("hour"),
+            "reading_count",
             (F.col("voltage_sum") / F.col("reading_count")).alias("average_voltage"),
             seeded_min(F.col("voltage_min"), zero_seed).alias("minimum_voltage"),
             seeded_max(F.col("voltage_max"), zero_seed).alias("maximum_voltage"),
@@ -114,6 +121,7 @@ def monitoring_stream(messages: DataFrame, watermark_delay: str = "10 seconds",
         "offset",
         "household",
         "hour",
+        "reading_count",
         "average_voltage",
         "minimum_voltage",
         "maximum_voltage",
@@ -137,6 +145,7 @@ def _write_batch(job: MonitoringJob):
                 "offset",
                 "household",
                 "hour",
+                "reading_count",
                 "average_voltage",
                 "minimum_voltage",
                 "maximum_voltage",
@@ -168,7 +177,8 @@ def start_monitoring(spark: SparkSession, job: MonitoringJob, available_now: boo
     otherwise it runs until stopped.
     """
     messages = read_messages(spark, job.topic, streaming=True, format=job.source_format, options=dict(job.source_options))
-    out = monitoring_stream(messages, job.watermark_delay, job.zero_seed)
+    history = spark.readStream.schema(HISTORY_SCHEMA).parquet(job.history) if job.history else None
+    out = monitoring_stream(messages, job.watermark_delay, job.zero_seed, history)
     writer = out.writeStream.foreachBatch(_write_batch(job)).option("checkpointLocation", job.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return start_stream(spark, writer, job.state_partitions)
