@@ -51,6 +51,7 @@ STREAM_PAIRS = {
     "hourly_voltage_job": (stream_jobs.hourly_voltage_job, result_sql.HOURLY_VOLTAGE_SQL),
     "meter_backfill_job": (topic_upkeep.meter_backfill_job, result_sql.MISSING_FILE_READINGS_SQL),
     "reading_archive": (archive_jobs.reading_archive_job, archive_jobs.READING_ARCHIVE_SQL.format(readings=result_sql.DECODE_READINGS_SQL)),
+    "voltage_alerts": (archive_jobs.voltage_alert_job, archive_jobs.VOLTAGE_ALERTS_SQL.format(readings=result_sql.DECODE_READINGS_SQL)),
     "voltage_monitoring": (stream_jobs.voltage_monitoring_job, result_sql.MONITORING_RESULTS_SQL),
     "monitoring_restart": (stream_jobs.voltage_monitoring_restart, result_sql.MONITORING_RESULTS_SQL),
     "monitoring_replay": (topic_reports.monitoring_replay, result_sql.MONITORING_RESULTS_SQL),
