@@ -13,7 +13,7 @@ FAN_IN = 32
 _DIGEST = ["digest", "check", "size"]
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = FAN_IN) -> DataFrame:
     """Which rows of ``docs`` hold the same text, and which one of each group stays.
 
     Texts are equal when they are identical after lower-casing A-Z; null counts
@@ -24,8 +24,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     row of its group has one. Other columns of ``docs`` are not read.
 
     Each input partition is a run of digests, sorted and free of repetitions.
-    Round by round, neighbouring runs are merged, and every digest keeps its
-    count and the largest id so far, until one run is left. The answer goes
+    Round by round, ``fan_in`` neighbouring runs are merged, and every digest keeps
+    its count and the largest id so far, until one run is left. The answer goes
     back to the rows by way of the first runs, so the copies of one text, be
     they a third of all rows, never meet in one task. A group's members agree
     in SHA-256, in a second digest and in length.
@@ -42,11 +42,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ),
         "digests",
     )
-    first = _merged(digests.withColumn("last", F.struct("id", "row")).withColumn("n", F.lit(1).cast("long")))
+    first = written(_merged(digests.withColumn("last", F.struct("id", "row")).withColumn("n", F.lit(1).cast("long"))), "digest-runs")
     merged, runs = first, (digests.agg(F.max("run")).first()[0] or 0) + 1
     while runs > 1:
-        merged = _merged(merged.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int")))
-        runs = -(-runs // FAN_IN)
+        merged = written(_merged(merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))), "digest-runs")
+        runs = -(-runs // fan_in)
     answers = first.select("run", *_DIGEST).join(merged.select(*_DIGEST, "last", "n"), _DIGEST)
     return digests.join(answers, ["run", *_DIGEST]).select(
         F.col("id").alias(id_col),
@@ -58,9 +58,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def _merged(runs: DataFrame) -> DataFrame:
-    """One sorted run for each ``run``, with every digest once."""
-    merged = runs.groupBy("run", *_DIGEST).agg(F.max("last").alias("last"), F.sum("n").alias("n"))
-    return written(merged.sortWithinPartitions("run", "digest"), "digest-runs")
+    """One sorted run for each ``run``, with every digest once.
+
+    A task gets its share of a run's digests in sorted order.
+    The aggregate takes equal neighbours together as they pass, without a hash
+    table, and leaves the run sorted.
+    """
+    return runs.groupBy("run", *_DIGEST).agg(F.max("last").alias("last"), F.sum("n").alias("n"))
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

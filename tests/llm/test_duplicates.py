@@ -9,7 +9,7 @@ from itertools import combinations
 import duckdb
 
 from meterstream.llm.components import connected_components
-from meterstream.llm.exact_duplicates import EXACT_COPIES_SQL, document_copies, exact_duplicates, without_copies
+from meterstream.llm.exact_duplicates import _merged, EXACT_COPIES_SQL, document_copies, exact_duplicates, without_copies
 from meterstream.llm.near_duplicates import near_duplicates, without_near_duplicates
 
 
@@ -100,3 +100,22 @@ def test_columns_may_have_any_names(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, _id int, _text int, sha int, `row` int")
     assert sorted(map(tuple, without_copies(frame).collect())) == rows[1:]
     assert sorted(map(tuple, without_near_duplicates(frame).collect())) == [rows[0], rows[2]]
+
+
+def test_runs_merge_over_several_rounds(spark):
+    """Eleven runs, merged by twos and by threes; a third of all rows hold one text."""
+    docs = spark.range(900).selectExpr("id as doc_id", "if(id % 3 = 0, 'Common', concat('text ', id % 70)) as text").repartition(11)
+    want = {}
+    for doc_id, text in docs.collect():
+        want.setdefault(text.lower(), []).append(doc_id)
+    for fan_in in (2, 3, 32):
+        rows = exact_duplicates(docs, fan_in=fan_in).collect()
+        assert len(rows) == 900
+        got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows}
+        assert got == {i: (max(ids), len(ids), i == max(ids)) for ids in want.values() for i in ids}
+
+
+def test_merging_a_run_keeps_it_sorted(spark):
+    runs = spark.range(50).selectExpr("0 as run", "unhex(sha2(string(id % 20), 256)) as digest", "id % 20 as check", "1 as size", "struct(id, id as row) as last", "1L as n")
+    plan = _merged(runs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
