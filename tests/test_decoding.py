@@ -135,3 +135,10 @@ def test_strict_decoding_names_an_invalid_message(spark):
     bad = topic_frame(spark, [message(voltage="?")], partition=3, start=7)
     assert topic_reports.strict_failure(good) is None
     assert topic_reports.strict_failure(good.unionByName(bad)) == "invalid reading message at partition 3 offset 7: bad_number"
+
+
+def test_copies_are_sought_after_messages_are_dealt_out(spark):
+    """No aggregation before the shuffle, which would hold all texts of an input file."""
+    plan = distinct_messages(topic_frame(spark, [message()]))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning") :]
