@@ -213,3 +213,9 @@ def test_modified_at_is_timestamp(spark, small_dir):
     listing = meter_loads.meter_files(spark, small_dir)
     assert dict(listing.dtypes)["modified_at"] == "timestamp"
     assert isinstance(listing.first().modified_at, dt.datetime)
+
+
+def test_lines_join_their_file_without_a_sort(spark, small_dir):
+    """The table of files is small, so lines need not be shuffled to meet it."""
+    plan = meter_loads.tag_household(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
