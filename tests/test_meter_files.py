@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from meterstream.operators.households import encode_readings, fan_out_households
 from meterstream.plans import meter_loads
 from meterstream.sources.meter_files import read_landed_lines, read_meter_files, scan, scan_landed_lines
 from meterstream.sources.topic import publish, read_messages
+from meterstream.streaming import loader
 from meterstream.streaming.loader import start_file_scan
 
 HEADER = "date;time;global_active_power;global_reactive_power;voltage;global_intensity;sub_metering_1;sub_metering_2;sub_metering_3"
@@ -215,6 +217,29 @@ def test_modified_at_is_timestamp(spark, small_dir):
     assert isinstance(listing.first().modified_at, dt.datetime)
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    """Many small files landed at once take one micro-batch, not one for every few files."""
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    (tmp_path / "landing").mkdir()
+    for k in range(12):
+        (tmp_path / "landing" / f"{k:02d}.txt").write_text(f"{HEADER}\n16/12/2006;17:58:00;{k}\n")
+    query = start_file_scan(spark, landing, "*", out, checkpoint)
+    query.awaitTermination()
+    assert [path.name for path in Path(out).glob("batch=*")] == ["batch=0"]
+    assert sorted(int(r.global_active_power) for r in spark.read.parquet(out).collect()) == list(range(12))
+
+
+def test_files_beyond_the_size_wait_for_the_next_micro_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loader, "BATCH_BYTES", 100)
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    (tmp_path / "landing").mkdir()
+    for k in range(3):
+        (tmp_path / "landing" / f"{k}.txt").write_text(f"{HEADER}\n16/12/2006;17:58:00;{k}\n")
+    start_file_scan(spark, landing, "*", out, checkpoint).awaitTermination()
+    assert len(list(Path(out).glob("batch=*"))) > 1
+    assert sorted(r.global_active_power for r in spark.read.parquet(out).collect()) == ["0", "1", "2"]
+
+
 def test_lines_join_their_file_without_a_sort(spark, small_dir):
     """The table of files is small, so lines need not be shuffled to meet it."""
     plan = meter_loads.tag_household(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
