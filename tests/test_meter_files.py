@@ -240,6 +240,20 @@ def test_files_beyond_the_size_wait_for_the_next_micro_batch(spark, tmp_path, mo
     assert sorted(r.global_active_power for r in spark.read.parquet(out).collect()) == ["0", "1", "2"]
 
 
+def test_loader_publishes_small_files_together(spark, tmp_path):
+    """One segment for many small files, with each household's lines in the order of their files."""
+    (tmp_path / "landing").mkdir()
+    for k in range(6):
+        (tmp_path / "landing" / f"{k}.txt").write_text(f"{HEADER}\n16/12/2006;17:58:00;{k};1;230;1;1;1;1\n")
+    listing = spark.createDataFrame([(f"{k}.txt", "h", dt.datetime(2025, 1, 9 - k)) for k in range(6)], "file_path string, household string, modified_at timestamp")
+    profiles = spark.createDataFrame([], "household string, offset_low double, offset_high double")
+    job = loader.FileLoader(*(str(tmp_path / "landing"), "*", str(tmp_path / "topic"), str(tmp_path / "checkpoint")))
+    loader.start_file_loader(spark, job, listing, profiles).awaitTermination()
+    assert [path.name for path in Path(job.topic).glob("segment=*")] == ["segment=load-000000000000"]
+    written = decode_readings(read_messages(spark, job.topic)).orderBy("offset").collect()
+    assert [r.global_active_power for r in written] == [5, 4, 3, 2, 1, 0]
+
+
 def test_lines_join_their_file_without_a_sort(spark, small_dir):
     """The table of files is small, so lines need not be shuffled to meet it."""
     plan = meter_loads.tag_household(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
