@@ -11,6 +11,7 @@ from helpers import ABSENT, message, topic_frame
 import model
 from meterstream.functions.decoding import decode_readings, distinct_messages
 from meterstream.plans import topic_reports
+from meterstream.schemas import DECIMAL_SHAPE, MEASURES
 
 # Each case changes one thing in a valid message; the values are made up for the test.
 CASES = [
@@ -142,3 +143,15 @@ def test_copies_are_sought_after_messages_are_dealt_out(spark):
     plan = distinct_messages(topic_frame(spark, [message()]))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan
     assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
+def test_each_measure_is_parsed_once(spark):
+    """The text of a measure is matched against the shape of a number in one place of the plan."""
+    name = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "1000")
+        plan = decode_readings(topic_frame(spark, [message()]), on_error="flag")._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert plan.count(DECIMAL_SHAPE) == len(MEASURES)
