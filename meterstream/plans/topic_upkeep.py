@@ -18,7 +18,7 @@ from meterstream.plans.meter_loads import PUBLISH_ORDER, accepted_lines, file_re
 from meterstream.plans.stream_jobs import RESTART_AT, arrival_cuts, arrival_slices, run_to_end, state_partitions
 from meterstream.plans.tables import topic_dump
 from meterstream.schemas import MEASURES, METER_FIELDS
-from meterstream.session import fresh_dir, stored
+from meterstream.session import fresh_dir, stored, tasks_for
 from meterstream.sources.topic import append_messages, has_messages, header, header_map, publish, read_messages
 from meterstream.streaming.monitoring import MonitoringJob, read_results, start_monitoring
 
@@ -172,9 +172,11 @@ def quarantine_repair_job(spark: SparkSession, data_dir: str, topic: str | None
     publishes none of them again.
     """
     topic = topic or fresh_dir(spark, "repaired-topic")
-    decoded = decode_readings(topic_dump(spark, data_dir), on_error="flag").where(F.col("error").isNotNull())
+    dump = topic_dump(spark, data_dir)
+    decoded = decode_readings(dump, on_error="flag").where(F.col("error").isNotNull())
     rejected = distinct_messages(
-        decoded.select(F.col("partition").alias(SOURCE[0]), F.col("offset").alias(SOURCE[1]), F.col("error").alias("first_error"), "key", "value")
+        decoded.select(F.col("partition").alias(SOURCE[0]), F.col("offset").alias(SOURCE[1]), F.col("error").alias("first_error"), "key", "value"),
+        tasks_for(dump),
     )
     corrected = rejected.select(
         F.col(SOURCE[0]).alias("partition"),

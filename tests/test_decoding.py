@@ -9,6 +9,7 @@ import pytest
 from helpers import ABSENT, message, topic_frame
 
 import model
+from meterstream import session
 from meterstream.functions.decoding import decode_readings, distinct_messages
 from meterstream.plans import topic_reports
 from meterstream.schemas import DECIMAL_SHAPE, MEASURES
@@ -155,3 +156,12 @@ def test_each_measure_is_parsed_once(spark):
     finally:
         spark.conf.set(name, before)
     assert plan.count(DECIMAL_SHAPE) == len(MEASURES)
+
+
+def test_more_messages_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_IN_TASK", 2)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    once = topic_frame(spark, [message()] * (2 * tasks + 1))
+    rows = distinct_messages(once.unionByName(once))
+    assert rows.rdd.getNumPartitions() == 2 * tasks + 1
+    assert rows.count() == 2 * tasks + 1
