@@ -31,7 +31,7 @@ from meterstream.operators.statistics import (
 )
 from meterstream.plans.tables import table, topic_dump
 from meterstream.schemas import READING_COLUMNS, RUNNING_COLUMNS, STATS_COLUMNS
-from meterstream.session import stored
+from meterstream.session import stored, tasks_for
 
 logger = logging.getLogger(__name__)
 
@@ -83,8 +83,12 @@ def decode_readings_strictly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages, written to a quarantine table with their error kind, raw value and key text, and read back."""
-    decoded = decode_readings(topic_dump(spark, data_dir), on_error="flag")
-    rejected = distinct_messages(decoded.where(F.col("error").isNotNull()).select("partition", "offset", "error", "value", "key"))
+    dump = topic_dump(spark, data_dir)
+    return _quarantined(decode_readings(dump, on_error="flag"), tasks_for(dump))
+
+
+def _quarantined(decoded: DataFrame, tasks: int | None = None) -> DataFrame:
+    rejected = distinct_messages(decoded.where(F.col("error").isNotNull()).select("partition", "offset", "error", "value", "key"), tasks)
     texts = [F.col("value").cast("string").alias("raw_value"), F.col("key").cast("string").alias("key")]
     return stored(rejected.select("partition", "offset", "error", *texts), "quarantine")
 
@@ -110,9 +114,9 @@ def hour_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("partition", "offset", hour_label(F.col("event_time")).alias("hour"))
 
 
-def _running(spark: SparkSession, data_dir: str, zero_seed: bool) -> DataFrame:
+def _running(readings: DataFrame, zero_seed: bool) -> DataFrame:
     return running_stats(
-        valid_readings(spark, data_dir),
+        readings,
         zero_seed=zero_seed,
         copy_of=MESSAGE_KEY,
         keep=("partition", "offset", "household", "voltage", "event_time"),
@@ -121,23 +125,34 @@ def _running(spark: SparkSession, data_dir: str, zero_seed: bool) -> DataFrame:
 
 def running_voltage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each valid reading, its household's average and zero-seeded extremes so far."""
-    return _running(spark, data_dir, zero_seed=True).select(*RUNNING_COLUMNS)
+    return _running(valid_readings(spark, data_dir), zero_seed=True).select(*RUNNING_COLUMNS)
 
 
 def running_voltage_stats_true_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running statistics with the true minimum and maximum."""
-    return _running(spark, data_dir, zero_seed=False).select(*RUNNING_COLUMNS)
+    return _running(valid_readings(spark, data_dir), zero_seed=False).select(*RUNNING_COLUMNS)
 
 
 def rendered_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON line the monitoring job publishes for each valid reading."""
-    return render_results(_running(spark, data_dir, zero_seed=True)).select("partition", "offset", "result")
+    return _rendered(valid_readings(spark, data_dir))
+
+
+def _rendered(readings: DataFrame) -> DataFrame:
+    return render_results(_running(readings, zero_seed=True)).select("partition", "offset", "result")
 
 
 def monitoring_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole monitoring output recomputed in one batch: the quarantine and the results are written, and the results read back."""
-    bad_message_quarantine(spark, data_dir)
-    return stored(rendered_results(spark, data_dir), "results")
+    """The whole monitoring output recomputed in one batch: the quarantine and the results are written, and the results read back.
+
+    Both come from one stored decoding of the topic, which keeps the raw texts of invalid messages only.
+    """
+    invalid = F.col("error").isNotNull()
+    raw = [F.when(invalid, F.col(name)).alias(name) for name in ("value", "key")]
+    messages = decode_readings(topic_dump(spark, data_dir), on_error="flag")
+    decoded = stored(messages.select(*MESSAGE_KEY, "household", "voltage", "event_time", "error", *raw), "decoded-messages")
+    _quarantined(decoded)
+    return stored(_rendered(decoded.where(~invalid)), "results")
 
 
 def distinct_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -165,3 +165,17 @@ def test_more_messages_are_dealt_to_more_tasks(spark, monkeypatch):
     rows = distinct_messages(once.unionByName(once))
     assert rows.rdd.getNumPartitions() == 2 * tasks + 1
     assert rows.count() == 2 * tasks + 1
+
+
+def test_replay_decodes_the_topic_once(spark, small_dir, monkeypatch):
+    calls = []
+
+    def counted(messages, on_error="fail"):
+        calls.append(on_error)
+        return decode_readings(messages, on_error)
+
+    monkeypatch.setattr(topic_reports, "decode_readings", counted)
+    replayed = topic_reports.monitoring_replay(spark, small_dir)
+    assert calls == ["flag"]
+    rendered = topic_reports.rendered_results(spark, small_dir)
+    assert sorted(replayed.collect()) == sorted(rendered.collect())
