@@ -14,6 +14,7 @@ from meterstream.functions.decoding import decode_readings
 from meterstream.functions.rendering import render_results
 from meterstream.operators.stats_table import StatsTable, summarize
 from meterstream.operators.statistics import household_stats, running_stats
+from meterstream import session
 from meterstream.plans import stream_jobs, topic_reports
 from meterstream.session import fresh_dir
 from meterstream.sources import topic as topics
@@ -303,3 +304,17 @@ def test_statistics_go_on_from_the_checkpoint_alone(spark):
     everything = decode_readings(frames[0].unionByName(frames[1]).unionByName(frames[2]), on_error="drop")
     for seed in (True, False):
         assert sorted(map(tuple, read_household_stats(spark, f"{base}/checkpoint", seed).collect())) == sorted(map(tuple, household_stats(everything, zero_seed=seed).collect()))
+
+
+def test_micro_batches_are_bounded_by_size_and_have_all_partitions(spark, monkeypatch):
+    """A topic larger than a micro-batch is taken in several, each with messages of every partition."""
+    monkeypatch.setattr(topics, "BATCH_BYTES", 1)
+    monkeypatch.setattr(session, "ROWS_IN_TASK", 20)
+    values = [[message(household=f"h{p}", voltage=str(v)) for v in range(200)] for p in (0, 1)]
+    job = _run_in_parts(spark, [topic_frame(spark, values[0], partition=0).unionByName(topic_frame(spark, values[1], partition=1))])
+    results = spark.read.parquet(job.results)
+    batches = results.groupBy("batch").agg(F.count_distinct("partition").alias("partitions")).collect()
+    assert len(batches) > 10
+    assert sum(batch.partitions == 2 for batch in batches) > len(batches) // 2
+    got = sorted((r.partition, r.offset, r.average_voltage) for r in results.collect())
+    assert got == [(p, k, k / 2) for p in (0, 1) for k in range(200)]
