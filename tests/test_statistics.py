@@ -115,6 +115,19 @@ def test_two_decimal_rounding(spark):
     assert got == ["240.13", "2.68", "0.01", "0.00", "0.00", "-5.00", "0.00"]
 
 
+def test_common_numbers_are_written_as_decimals(spark):
+    """Formatting is slow and is left to numbers that a decimal has no room for; both give the same text."""
+    from pyspark.sql import functions as F
+
+    from meterstream.functions.rendering import two_decimals
+
+    df = spark.range(20_000).select(((F.col("id") - 5_000) / 1000 * F.pow(F.lit(10.0), F.col("id") % 17)).alias("x"))
+    df = df.union(spark.createDataFrame([(float("nan"),), (float("inf"),), (None,)], "x double"))
+    texts = df.select("x", two_decimals(F.col("x")).alias("t"), F.format_string("%.2f", "x").alias("formatted"))
+    assert "as decimal(18,2)" in texts._jdf.queryExecution().optimizedPlan().toString()
+    assert texts.where("t != replace(formatted, '-0.00', '0.00') and formatted != t").count() == 0
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_running_matches_model(spark, request, which):
     data_dir = request.getfixturevalue(which)
