@@ -42,14 +42,15 @@ def topic_resize_job(spark: SparkSession, data_dir: str, partitions: int = 20) -
     ``partition`` and ``offset`` of the dump; ``new_partition`` is where the
     message was consumed. A message without a key goes where its household does.
     """
-    dump = distinct_messages(topic_dump(spark, data_dir))
+    dump = topic_dump(spark, data_dir)
     base = fresh_dir(spark, "topic-resize")
     job = MonitoringJob(f"{base}/topic", f"{base}/results", f"{base}/quarantine", f"{base}/checkpoint", state_partitions=state_partitions(spark))
     before = F.col("timestamp") < F.lit(RESTART_AT).cast("timestamp")
     append_messages(dump.where(before), job.topic)
     run_to_end(start_monitoring(spark, job))
 
-    later = dump.where(~before).select("key", "value", "timestamp", F.col("partition").alias(SOURCE[0]), F.col("offset").alias(SOURCE[1]))
+    # Publishing reads the messages several times, so copies are sought once.
+    later = stored(distinct_messages(dump.where(~before)), "later-messages").select("key", "value", "timestamp", F.col("partition").alias(SOURCE[0]), F.col("offset").alias(SOURCE[1]))
     household = F.encode(json_fields(F.col("value").cast("string"))["household"], "UTF-8")
     publish(
         later,
