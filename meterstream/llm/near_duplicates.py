@@ -175,10 +175,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are not read.
 
     Equal sets are grouped by digest first, and one row stands for each. Where
-    these fall into the same band, each is compared with the smallest id there.
-    Then those in a band that are still in different classes are compared with
-    each other by sketch, and the few close pairs by their full sets, so no
-    link between classes is missed and copies never meet in all pairs.
+    these fall into the same band, each is compared with the one there that
+    shares most bands with others, as variants are most like the text they come
+    from. Then those in a band that are still outside that text's class are
+    compared with all others by sketch, and the few close pairs by their full
+    sets, so no link between classes is missed and neither copies nor variants
+    of one text meet in all pairs.
     """
     found = _classes(docs, id_col, text_col, words, percent)
     return found.select(F.col("id.id").alias(id_col), "n_shingles", F.col("component_id.id").alias("component_id"), "kept")
@@ -206,8 +208,11 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, words: int = 5, percen
     distinct = written(signed.join(groups, ["id", *digests]).select(signed["*"]).dropDuplicates(["id"]), "distinct-sets")
 
     members = distinct.select("id", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = written(members.join(written(shared, "shared-bands"), ["band", "key"]), "band-members")
+    company = members.join(members.groupBy("id").agg(F.sum("n").alias("company")), "id")
+    centres = company.groupBy("band", "key").agg(F.max(F.struct("company", "id")).alias("most")).select("band", "key", F.col("most.id").alias("centre"))
+    members = written(members.drop("n").join(written(centres, "centres"), ["band", "key"]), "members-with-centres")
 
     sketch_schema = T.StructType([T.StructField("id", id_type), T.StructField("sketch", T.ArrayType(T.LongType())), T.StructField("shingles", T.BinaryType())])
     texts = rows.join(members.select("id").distinct(), "id", "left_semi")
@@ -225,13 +230,15 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, words: int = 5, percen
     links = _confirmed(to_centre.select("a", "b"), sketched, percent)
     classes = written(connected_components(links), "classes")
 
-    apart = members.join(classes, members["id"] == classes["node"], "left").select("band", "key", "id", "n_shingles", F.coalesce("component", "id").alias("class"))
-    several = apart.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band", "key")
-    apart = written(apart.join(several, ["band", "key"]).join(sketches, "id").join(distinct.select("id", "bands"), "id"), "bands-of-several-classes")
+    apart = members.join(classes, members["id"] == classes["node"], "left").select("band", "key", "id", "n_shingles", "centre", F.coalesce("component", "id").alias("class"))
+    central = F.max(F.when(F.col("id") == F.col("centre"), F.col("class"))).alias("central")
+    several = apart.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"), central).where("low != high").select("band", "key", "central")
+    apart = written(apart.drop("centre").join(several, ["band", "key"]).join(sketches, "id").join(distinct.select("id", "bands"), "id"), "bands-of-several-classes")
     across = (
-        apart.alias("one")
+        apart.where("class != central")
+        .alias("one")
         .join(apart.alias("other"), ["band", "key"])
-        .where("one.class < other.class")
+        .where("one.class < other.class or (one.class > other.class and other.class = other.central)")
         .where(f"100 * least(one.n_shingles, other.n_shingles) >= {percent} * greatest(one.n_shingles, other.n_shingles)")
         .where(_close("one.sketch", "other.sketch", percent))
         .where("array_position(zip_with(one.bands, other.bands, (x, y) -> x = y), true) = band + 1")

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import duckdb
 
+import meterstream.llm.near_duplicates as near_duplicates_module
 from meterstream.llm.components import connected_components
 from meterstream.llm.exact_duplicates import _merged, EXACT_COPIES_SQL, document_copies, exact_duplicates, without_copies
 from meterstream.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -52,6 +53,18 @@ def test_near_duplicates_equal_brute_force(spark):
         assert all(r.n_shingles == len(_shingles(texts[k], words)) and r.kept == (k == r.component_id) for k, r in got.items())
 
 
+def test_variants_of_one_text_do_not_meet_in_all_pairs(spark, monkeypatch):
+    """Made-up variants that are linked to the text they come from alone; it has neither the smallest nor the largest id."""
+    text = [f"w{k}" for k in range(200)]
+    variants = [" ".join("new" + str(k) if n in (k % 40, 60 + k % 37, 120 + k % 41, 165 + k % 31) else w for n, w in enumerate(text)) for k in range(120)]
+    rows = [(k if k < 60 else k + 1, v) for k, v in enumerate(variants)] + [(60, " ".join(text))]
+    compared, confirmed = [], near_duplicates_module._confirmed
+    monkeypatch.setattr(near_duplicates_module, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 121
+    assert compared[1] == 0  # pairs outside the class of that text
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(500, 500 + k) for k in range(1, 200)] + [(7, 7), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
