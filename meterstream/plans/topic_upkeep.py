@@ -18,7 +18,7 @@ from meterstream.plans.meter_loads import PUBLISH_ORDER, accepted_lines, file_re
 from meterstream.plans.stream_jobs import RESTART_AT, arrival_cuts, arrival_slices, run_to_end, state_partitions
 from meterstream.plans.tables import topic_dump
 from meterstream.schemas import MEASURES, METER_FIELDS
-from meterstream.session import fresh_dir, stored, tasks_for
+from meterstream.session import dealt_out, fresh_dir, stored, tasks_for
 from meterstream.sources.topic import append_messages, has_messages, header, header_map, publish, read_messages
 from meterstream.streaming.monitoring import MonitoringJob, read_results, start_monitoring
 
@@ -75,14 +75,17 @@ def topic_resize_job(spark: SparkSession, data_dir: str, partitions: int = 20) -
     )
 
 
-def missing_readings(lines: DataFrame, known: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """The ``lines`` whose household and time no reading of ``known`` has: ``household`` and the columns ``keep``.
+def missing_readings(lines: DataFrame, messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The ``lines`` whose household and time no valid one of ``messages`` has: ``household`` and the columns ``keep``.
 
-    Of lines with the same household and time, the first in publishing order is taken.
+    Of lines with the same household and time, the first in publishing order is
+    taken. The more lines and messages there are, the more tasks compare them.
     """
     moment = ["household", "event_time"]
+    tasks = max(tasks_for(lines), tasks_for(messages))
+    known = dealt_out(decode_readings(messages, on_error="drop").select(*moment), *moment, tasks=tasks)
     first = F.min(F.struct(*PUBLISH_ORDER, *keep)).alias("line")
-    return lines.join(known.select(*moment), moment, "left_anti").groupBy(*moment).agg(first).select("household", "line.*")
+    return dealt_out(lines, *moment, tasks=tasks).join(known, moment, "left_anti").groupBy(*moment).agg(first).select("household", "line.*")
 
 
 def publish_missing(lines: DataFrame, topic: str) -> str:
@@ -90,10 +93,12 @@ def publish_missing(lines: DataFrame, topic: str) -> str:
 
     Returns the id of the segment written, which is empty when nothing is missing.
     """
-    known = decode_readings(read_messages(lines.sparkSession, topic), on_error="drop")
     timed = lines.withColumn("event_time", parse_date_time(F.col("date"), F.col("time")))
-    messages = encode_readings(missing_readings(timed, known, METER_FIELDS))
-    return publish(messages, topic, order=PUBLISH_ORDER, header_columns=("file_path", "line_no"), run=stretch(PUBLISH_ORDER))
+    # Publishing reads the messages several times, so the topic is searched once.
+    missing = stored(missing_readings(timed, read_messages(lines.sparkSession, topic), METER_FIELDS), "missing-readings")
+    return publish(
+        encode_readings(missing), topic, order=PUBLISH_ORDER, header_columns=("file_path", "line_no"), run=stretch(PUBLISH_ORDER), tasks=tasks_for(missing)
+    )
 
 
 def meter_backfill_job(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
@@ -128,7 +133,7 @@ def warm_started_job(spark: SparkSession, data_dir: str, slices: int = 2) -> Mon
         f"{base}/topic", f"{base}/results", f"{base}/quarantine", f"{base}/checkpoint", state_partitions=state_partitions(spark), history=f"{base}/history"
     )
     dump = topic_dump(spark, data_dir)
-    missing = missing_readings(file_readings(spark, data_dir), decode_readings(dump, on_error="drop"), ("voltage",))
+    missing = missing_readings(file_readings(spark, data_dir), dump, ("voltage",))
     totals = finish(summarize(missing), zero_seed=False)
     totals.select(
         "household", "voltage_sum", "reading_count", F.col("minimum_voltage").alias("voltage_min"), F.col("maximum_voltage").alias("voltage_max")
